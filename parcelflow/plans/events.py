@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import analytics as an
 from ..operators import decode as dec
+from ..operators import messages as ms
 from ..operators import report as rp
 from ..session import use_utc
 from ..sources.tables import ESTATE_MESSAGES, table_path
@@ -104,3 +105,23 @@ def market_event_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
                  F.avg("impact_score").alias("avg_impact_score"),
                  F.min("impact_score").alias("min_impact_score"),
                  F.max("impact_score").alias("max_impact_score")))
+
+
+def deduplicated_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw topic table without re-landed rows and resent messages."""
+    return ms.deduplicate(messages(spark, folder))
+
+
+def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How far arrival trails the event time, per topic and bucket."""
+    return ms.lateness_profile(messages(spark, folder))
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages each decoder rejects, by topic and reason."""
+    return ms.reject_summary(messages(spark, folder))
+
+
+def decode_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Input, accepted and rejected counts per event topic."""
+    return ms.decode_counts(messages(spark, folder))
