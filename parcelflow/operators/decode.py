@@ -112,7 +112,7 @@ def _judgement(fields: tuple[Field, ...]) -> tuple[Column, list[Column]]:
         val, ok = jf.convert(jf.field(obj, f.wire), f.kind)
         if f.default_zero:
             val = F.coalesce(val, F.lit(0).cast(_SQL_TYPES[f.kind]))
-        typed.append(val.cast(_SQL_TYPES[f.kind]).alias(f.column))
+        typed.append(val.cast(_SQL_TYPES[f.kind]))
         converts.append(ok)
     all_convert = converts[0]
     for ok in converts[1:]:
@@ -132,7 +132,7 @@ def judge(raw: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
         "topic", "key", "value", "partition", "offset",
         F.col("timestamp").alias(ARRIVAL),
         reason.alias("reason"),
-        *typed,
+        *[c.alias(f.column) for f, c in zip(fields, typed)],
     )
 
 
@@ -200,3 +200,27 @@ def judge_all(raw: DataFrame) -> DataFrame:
     return (raw.where(F.col("topic").isin(*TOPIC_FIELDS))
             .select("topic", "partition", "offset", "key", "value",
                     F.col("timestamp").alias(ARRIVAL), reason.alias("reason")))
+
+
+def judge_wide(raw: DataFrame) -> DataFrame:
+    """Decode all four event topics in one pass into one wide typed table.
+
+    Each typed column is filled for the topics that have it (NULL for the others); ``reason``
+    marks rejected messages, which keep their key and value for the quarantine, while
+    accepted rows drop the raw value.
+    """
+    reason = None
+    typed: dict[str, Column] = {}
+    for topic, fields in TOPIC_FIELDS.items():
+        r, cols = _judgement(fields)
+        here = F.col("topic") == topic
+        reason = F.when(here, r) if reason is None else reason.when(here, r)
+        for f, c in zip(fields, cols):
+            typed[f.column] = F.when(here, c) if f.column not in typed else typed[f.column].when(here, c)
+    rejected = reason.isNotNull()
+    return (raw.where(F.col("topic").isin(*TOPIC_FIELDS))
+            .select("topic", "partition", "offset", F.col("timestamp").alias(ARRIVAL),
+                    reason.alias("reason"),
+                    F.when(rejected, F.col("key")).alias("key"),
+                    F.when(rejected, F.col("value")).alias("value"),
+                    *[c.alias(n) for n, c in typed.items()]))
