@@ -106,3 +106,15 @@ def property_features_daily(spark: SparkSession, folder: str,
     path = target or run_dir(spark, "property-features-daily")
     sinks.replace_partitions(table, path, ["feature_date"])
     return spark.read.parquet(path).select(*ft.PROPERTY_FEATURE_COLUMNS)
+
+
+def neighborhood_median_price_approx(spark: SparkSession, folder: str,
+                                     as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Approximate median current price per neighborhood, within a stated rank error."""
+    return _at(ft.approx_median_price(feature_set(spark, folder, [as_of]).priced))
+
+
+def market_position_approx(spark: SparkSession, folder: str,
+                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Neighborhood and city price percentiles per listing, within one percentage point."""
+    return _at(ft.approx_percentiles(feature_set(spark, folder, [as_of]).position()))
