@@ -68,13 +68,14 @@ def _number_of(raw: Column, t: Column) -> Column:
             .when((t == "STRING") & s.rlike(NUMERIC_TEXT), s.try_cast("double")))
 
 
-def convert(raw: Column, kind: str) -> tuple[Column, Column]:
+def convert(raw: Column, kind: str, t: Column | None = None) -> tuple[Column, Column]:
     """Convert one raw field; returns ``(value, converts)``.
 
     ``value`` is NULL for absent fields and for fields that do not convert; ``converts`` is
-    false only for a present field that does not convert.
+    false only for a present field that does not convert. ``t`` is the field's JSON type when
+    already computed (``kind_of(raw)``).
     """
-    t = kind_of(raw)
+    t = kind_of(raw) if t is None else t
     if kind == "text":
         val = F.when(t.isin("STRING", "BOOLEAN") | _is_number(t), _text_of(raw))
     elif kind == "id":
@@ -89,6 +90,6 @@ def convert(raw: Column, kind: str) -> tuple[Column, Column]:
                      F.try_to_timestamp(s, F.lit(ISO_LOCAL_PATTERN)))
     else:
         raise ValueError(f"unknown field kind {kind!r}")
-    present = is_present(raw)
+    present = raw.isNotNull() & (t != "VOID")
     converts = ~present | val.isNotNull()
     return F.when(present, val), converts

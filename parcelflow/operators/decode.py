@@ -100,25 +100,52 @@ def typed_columns(fields: tuple[Field, ...]) -> list[str]:
     return [f.column for f in fields] + ["partition", "offset"]
 
 
+def _wire_names(field_sets) -> list[str]:
+    names: list[str] = []
+    for fields in field_sets:
+        for f in fields:
+            if f.wire not in names:
+                names.append(f.wire)
+    return names
+
+
+def _raw_col(wire: str) -> str:
+    return f"_raw_{wire}"
+
+
+def _kind_col(wire: str) -> str:
+    return f"_kind_{wire}"
+
+
+def _staged(raw: DataFrame, field_sets) -> DataFrame:
+    """Parse each value once, then read each wire field and its JSON type once.
+
+    Every later expression refers to these columns instead of re-parsing the text; the
+    optimizer does not merge the stages back because the parse and field reads are costly.
+    """
+    names = _wire_names(field_sets)
+    parsed = raw.withColumn("_parsed", jf.parse(F.col("value")))
+    objects = parsed.withColumn("_obj", jf.as_object(F.col("_parsed")))
+    fields = objects.select("*", *[jf.field(F.col("_obj"), n).alias(_raw_col(n)) for n in names])
+    return fields.select("*", *[jf.kind_of(F.col(_raw_col(n))).alias(_kind_col(n)) for n in names])
+
+
 def _judgement(fields: tuple[Field, ...]) -> tuple[Column, list[Column]]:
-    """The reject reason (NULL when valid) and the typed field columns for one schema."""
-    value = F.col("value")
-    obj = jf.as_object(jf.parse(value))
+    """The reject reason (NULL when valid) and the typed field columns for one schema, over
+    the columns made by ``_staged``."""
+    value, obj = F.col("value"), F.col("_obj")
     names = [f.wire for f in fields]
     unknown = F.exists(F.map_keys(obj), lambda k: ~k.isin(*names))
     typed: list[Column] = []
-    converts: list[Column] = []
+    all_convert = None
     for f in fields:
-        val, ok = jf.convert(jf.field(obj, f.wire), f.kind)
+        val, ok = jf.convert(F.col(_raw_col(f.wire)), f.kind, F.col(_kind_col(f.wire)))
         if f.default_zero:
             val = F.coalesce(val, F.lit(0).cast(_SQL_TYPES[f.kind]))
         typed.append(val.cast(_SQL_TYPES[f.kind]))
-        converts.append(ok)
-    all_convert = converts[0]
-    for ok in converts[1:]:
-        all_convert = all_convert & ok
+        all_convert = ok if all_convert is None else all_convert & ok
     reason = (F.when(value.isNull() | (value == ""), F.lit("empty"))
-              .when(jf.parse(value).isNull(), F.lit("malformed"))
+              .when(F.col("_parsed").isNull(), F.lit("malformed"))
               .when(obj.isNull(), F.lit("not_object"))
               .when(unknown, F.lit("unknown_field"))
               .when(~all_convert, F.lit("bad_value")))
@@ -128,14 +155,23 @@ def _judgement(fields: tuple[Field, ...]) -> tuple[Column, list[Column]]:
 def judge(raw: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
     """Attach the typed fields and a ``reason`` (NULL for valid messages) to every envelope."""
     reason, typed = _judgement(fields)
-    return raw.select(
+    return _staged(raw, [fields]).select(
         "topic", "key", "value", "partition", "offset",
         F.col("timestamp").alias(ARRIVAL),
-        reason.alias("reason"),
-        *[c.alias(f.column) for f, c in zip(fields, typed)],
+        _opaque(reason.alias("reason"), *[c.alias(f.column) for f, c in zip(fields, typed)]),
     )
 
 
+def _opaque(*columns: Column) -> Column:
+    """Emit ``columns`` through a one-row generator.
+
+    Filters on the judgement (``reason IS NULL``) would otherwise be pushed below the
+    projections that parse each message once, copying the whole parse into the filter for
+    every field it checks. Predicates on generator output stay above the generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def decode(raw: DataFrame, fields: tuple[Field, ...], on_error: str = "quarantine",
            keep_arrival: bool = False) -> Decoded:
     """Split envelopes of one topic into typed rows and rejected messages.
@@ -197,9 +233,9 @@ def judge_all(raw: DataFrame) -> DataFrame:
         r, _ = _judgement(fields)
         reason = (F.when(F.col("topic") == topic, r) if reason is None
                   else reason.when(F.col("topic") == topic, r))
-    return (raw.where(F.col("topic").isin(*TOPIC_FIELDS))
-            .select("topic", "partition", "offset", "key", "value",
-                    F.col("timestamp").alias(ARRIVAL), reason.alias("reason")))
+    staged = _staged(raw.where(F.col("topic").isin(*TOPIC_FIELDS)), TOPIC_FIELDS.values())
+    return staged.select("topic", "partition", "offset", "key", "value",
+                         F.col("timestamp").alias(ARRIVAL), _opaque(reason.alias("reason")))
 
 
 def judge_wide(raw: DataFrame) -> DataFrame:
@@ -218,9 +254,10 @@ def judge_wide(raw: DataFrame) -> DataFrame:
         for f, c in zip(fields, cols):
             typed[f.column] = F.when(here, c) if f.column not in typed else typed[f.column].when(here, c)
     rejected = reason.isNotNull()
-    return (raw.where(F.col("topic").isin(*TOPIC_FIELDS))
+    staged = _staged(raw.where(F.col("topic").isin(*TOPIC_FIELDS)), TOPIC_FIELDS.values())
+    return (staged
             .select("topic", "partition", "offset", F.col("timestamp").alias(ARRIVAL),
-                    reason.alias("reason"),
-                    F.when(rejected, F.col("key")).alias("key"),
-                    F.when(rejected, F.col("value")).alias("value"),
-                    *[c.alias(n) for n, c in typed.items()]))
+                    _opaque(reason.alias("reason"),
+                            F.when(rejected, F.col("key")).alias("key"),
+                            F.when(rejected, F.col("value")).alias("value"),
+                            *[c.alias(n) for n, c in typed.items()])))

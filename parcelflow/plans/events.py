@@ -19,7 +19,8 @@ from ..sources.topics import read_envelopes
 
 def messages(spark: SparkSession, folder: str, *topics: str) -> DataFrame:
     use_utc(spark)
-    return read_envelopes(spark, table_path(folder, ESTATE_MESSAGES), topics or None)
+    return read_envelopes(spark, table_path(folder, ESTATE_MESSAGES), topics or None,
+                          min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def decoded_listings(spark: SparkSession, folder: str) -> DataFrame:

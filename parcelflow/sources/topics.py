@@ -42,13 +42,19 @@ def _only(df: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     return df
 
 
-def read_envelopes(spark: SparkSession, path: str,
-                   topics: Sequence[str] | None = None) -> DataFrame:
+def read_envelopes(spark: SparkSession, path: str, topics: Sequence[str] | None = None,
+                   min_partitions: int | None = None) -> DataFrame:
     """Batch read of a landed envelope table, restricted to some topics.
 
-    The topic filter is pushed into the Parquet scan.
+    The topic filter is pushed into the Parquet scan. Decoding JSON is CPU-bound, so when the
+    scan yields fewer than ``min_partitions`` partitions (a small table stored as one row
+    group) the rows are spread round-robin over ``min_partitions`` tasks; a large table
+    already has more splits than that and is left alone.
     """
-    return _only(spark.read.schema(ENVELOPE).parquet(path), topics)
+    df = _only(spark.read.schema(ENVELOPE).parquet(path), topics)
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
 
 
 def stream_envelopes(spark: SparkSession, path: str, topics: Sequence[str] | None = None,
