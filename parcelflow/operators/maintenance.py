@@ -47,13 +47,16 @@ def assign_ids(df: DataFrame, start: int, order: str) -> DataFrame:
 
     Rows are range-partitioned and sorted by ``order``; ``monotonically_increasing_id`` then
     holds the partition index (high bits) and the position inside the partition (low 33
-    bits). Each partition adds the row count of the partitions before it, taken from one
-    small row per partition.
+    bits). The numbered rows are checkpointed to the shared checkpoint folder, so the count
+    per partition and the rows themselves come from one materialization (re-running the
+    range shuffle could lay rows out differently). Each partition then adds the row count of
+    the partitions before it, taken from one small row per partition.
     """
-    ranged = df.repartitionByRange(order).sortWithinPartitions(order)
     mono = F.monotonically_increasing_id()
-    local = ranged.select("*", F.shiftright(mono, 33).alias("_part"),
-                          mono.bitwiseAND(F.lit((1 << 33) - 1)).alias("_n"))
+    local = (df.repartitionByRange(order).sortWithinPartitions(order)
+             .select("*", F.shiftright(mono, 33).alias("_part"),
+                     mono.bitwiseAND(F.lit((1 << 33) - 1)).alias("_n"))
+             .checkpoint(eager=True))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
