@@ -327,45 +327,60 @@ NEIGHBORHOOD_FEATURE_COLUMNS = [
 
 
 class FeatureSet:
-    """All feature pieces for a list of cut-offs, sharing their intermediate results."""
+    """All feature pieces for a list of cut-offs, each built once and shared by every piece
+    that uses it, so the combined plan holds one copy of each sub-plan (and Spark reuses the
+    shared shuffles)."""
 
     def __init__(self, listings: DataFrame, changes: DataFrame, interactions: DataFrame,
                  neighborhoods: DataFrame, cutoffs: Instants):
         self.cutoffs = sorted(set(cutoffs))
         self.listings, self.changes = listings, changes
         self.interactions, self.neighborhoods = interactions, neighborhoods
-        self.priced = priced_population(listings, changes, self.cutoffs)
-        self.pop = self.priced
+        self._built: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = build()
+        return self._built[name]
+
+    @property
+    def priced(self) -> DataFrame:
+        return self._once("priced", lambda: priced_population(self.listings, self.changes, self.cutoffs))
+
+    @property
+    def pop(self) -> DataFrame:
+        return self.priced
 
     def prices(self) -> DataFrame:
-        return price_features(self.priced)
+        return self._once("prices", lambda: price_features(self.priced))
 
     def volatility(self) -> DataFrame:
-        return price_volatility(self.changes, self.pop, self.cutoffs)
+        return self._once("volatility", lambda: price_volatility(self.changes, self.pop, self.cutoffs))
 
     def position(self) -> DataFrame:
-        return market_position(self.priced, self.neighborhoods)
+        return self._once("position", lambda: market_position(self.priced, self.neighborhoods))
 
     def engagement(self) -> DataFrame:
-        return engagement(self.interactions, self.pop, self.cutoffs)
+        return self._once("engagement", lambda: engagement(self.interactions, self.pop, self.cutoffs))
 
     def age(self) -> DataFrame:
-        return listing_age(self.pop)
+        return self._once("age", lambda: listing_age(self.pop))
 
     def market(self) -> DataFrame:
-        return neighborhood_market(self.priced, self.neighborhoods, self.cutoffs)
+        return self._once("market", lambda: neighborhood_market(self.priced, self.neighborhoods, self.cutoffs))
 
     def activity(self) -> DataFrame:
-        return neighborhood_activity(self.pop, self.engagement(), self.age(), self.neighborhoods, self.cutoffs)
+        return self._once("activity", lambda: neighborhood_activity(
+            self.pop, self.engagement(), self.age(), self.neighborhoods, self.cutoffs))
 
     def trends(self) -> DataFrame:
-        return neighborhood_trends(self.priced, self.neighborhoods, self.cutoffs)
+        return self._once("trends", lambda: neighborhood_trends(self.priced, self.neighborhoods, self.cutoffs))
 
     def context(self) -> DataFrame:
-        return neighborhood_context(self.pop, self.activity(), self.trends())
+        return self._once("context", lambda: neighborhood_context(self.pop, self.activity(), self.trends()))
 
     def scores(self) -> DataFrame:
-        return composite_scores(self.engagement(), self.position(), self.context())
+        return self._once("scores", lambda: composite_scores(self.engagement(), self.position(), self.context()))
 
     def property_features(self) -> DataFrame:
         key = ["as_of", "property_id"]
@@ -384,24 +399,3 @@ class FeatureSet:
                .join(self.activity().drop("_views", "_n"), key)
                .join(self.trends().drop("_pct_30"), key))
         return out.withColumn("updated_at", F.col("as_of")).select("as_of", *NEIGHBORHOOD_FEATURE_COLUMNS)
-
-
-def approx_median_price(priced: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median current price per neighborhood and T from a quantile sketch.
-
-    ``percentile_approx`` returns an actual value whose rank is within ``n / accuracy`` of the
-    middle; the sketch is merged map-side, so no group is gathered in one task.
-    """
-    return (priced.where(F.col("neighborhood_id").isNotNull())
-            .groupBy("as_of", "neighborhood_id")
-            .agg(F.count(F.lit(1)).alias("listings"),
-                 F.percentile_approx("current", 0.5, accuracy).alias("m"))
-            .select("as_of", "neighborhood_id", "listings",
-                    F.col("m").cast("decimal(12,2)").alias("approx_median_price")))
-
-
-def approx_percentiles(mp: DataFrame) -> DataFrame:
-    """Neighborhood and city percentiles as doubles (from the exact two-level ranks)."""
-    return mp.select("as_of", "property_id",
-                     F.col("pct_nb").cast("double").alias("price_percentile_neighborhood"),
-                     F.col("pct_city").cast("double").alias("price_percentile_city"))
