@@ -126,10 +126,12 @@ def stale_active_listings(listings: DataFrame, interactions: DataFrame,
                           as_of: str | dt.datetime, days: int = 30) -> DataFrame:
     """Active listings with no interaction of any type in ``(as_of - days, as_of]``."""
     t = ts_literal(as_of)
+    # Distinct ids first: a property with a large share of the traffic collapses map-side
+    # instead of landing whole in one partition of the anti-join.
     recent = (interactions
               .where((F.col("interaction_date") > t - F.expr(f"INTERVAL {days} DAYS"))
                      & (F.col("interaction_date") <= t))
-              .select("property_id"))
+              .select("property_id").distinct())
     return (population(listings, as_of).join(recent, "property_id", "left_anti")
             .select("property_id", "neighborhood_id", "price", "listing_date",
                     days_between(F.col("listing_date"), as_of).alias("days_on_market")))

@@ -89,6 +89,7 @@ def windowed(spark: SparkSession, source: str, run: RunFolder, name: str,
     """
     use_utc(spark)
     rn.use_max_watermark(spark)
+    rn.prefer_rocksdb_state(spark)
     topic, build = WINDOWED[name]
     env = rn.with_control(stream_envelopes(spark, source, [topic]),
                           rn.control_stream(spark, run.control), delay)
@@ -255,6 +256,7 @@ def analytics_app(spark: SparkSession, source: str, run: RunFolder,
     """
     use_utc(spark)
     rn.use_max_watermark(spark)
+    rn.prefer_rocksdb_state(spark)
     decoded_path = run.out("decoded")
     env = stream_envelopes(spark, source, EVENT_TOPICS)
     decoded = dec.judge_wide(env)
@@ -286,13 +288,13 @@ def analytics_app(spark: SparkSession, source: str, run: RunFolder,
             an.market_trends(windowed_input(MARKET_EVENT_TOPIC), arrival), rp.MARKET_TREND),
     }
 
-    def writers() -> list:
-        return [rn.file_sink(df, run.out(n), run.checkpoint(n)) for n, df in outputs.items()]
+    def writers(names) -> list:
+        return [rn.file_sink(outputs[n], run.out(n), run.checkpoint(n)) for n in names]
 
-    rn.run_all_until_caught_up(writers())
+    rn.run_all_until_caught_up(writers(outputs))
     if close:
         rn.close_windows(spark, run.control)
-        rn.run_all_until_caught_up(writers())
+        rn.run_all_until_caught_up(writers(["hot_properties", "neighborhood_stats", "market_trends"]))
     return {n: run.out(n) for n in outputs}
 
 
@@ -308,6 +310,7 @@ def processing_time_windows(spark: SparkSession, source: str, run: RunFolder) ->
     and key is the result (``latest_updates``). A processing-time watermark bounds the state.
     """
     use_utc(spark)
+    rn.prefer_rocksdb_state(spark)
 
     def on_clock(rows: DataFrame) -> DataFrame:
         return (rows.withColumn("processed_at", F.current_timestamp())

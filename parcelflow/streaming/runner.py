@@ -59,6 +59,20 @@ def use_max_watermark(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
 
 
+ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                    "RocksDBStateStoreProvider")
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep window state in RocksDB (on local disk, checkpointed with the query) unless the
+    session already chose a state store; heap-backed state does not scale to large key
+    spaces."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) in (None, "",
+                                     "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def close_windows(spark: SparkSession, control_dir: str) -> None:
     """Write the end-of-input marker that closes all open windows on the next run."""
     marker = spark.createDataFrame(
