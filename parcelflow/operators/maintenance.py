@@ -70,6 +70,43 @@ def _max_id(stored: DataFrame) -> int:
     return stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
 
 
+def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str, order: Column,
+                     defaults: dict[str, Column] | None = None) -> DataFrame:
+    """``INSERT ... ON CONFLICT DO NOTHING``: rows of ``incoming`` whose key is not in
+    ``target`` are added, the first per key by ``order``; target rows never change.
+
+    Columns missing from ``incoming`` take ``defaults`` (else NULL). Inserting the same rows
+    twice gives the same table as once.
+    """
+    first = one_per_key(incoming.where(F.col(key).isNotNull()), key, order)
+    new = first.join(target.select(key), key, "left_anti")
+    for c, value in (defaults or {}).items():
+        if c not in new.columns:
+            new = new.withColumn(c, value)
+    return target.unionByName(new.select(*[F.col(c) if c in new.columns else F.lit(None).cast(t).alias(c)
+                                           for c, t in target.dtypes]))
+
+
+def keyed_update(target: DataFrame, updates: DataFrame, key: str, order: Column,
+                 columns: list[str], touch_at: Column | None = None,
+                 touched: str = "updated_at") -> DataFrame:
+    """``UPDATE ... WHERE key = ...`` for many keys at once: each target row with updates
+    takes ``columns`` from its last update by ``order``; unknown keys are ignored.
+
+    With ``touch_at`` every matched row also gets ``touched = touch_at``, as a row trigger
+    stamping the modification time does, even when no value changes.
+    """
+    last = one_per_key(updates.where(F.col(key).isNotNull()), key, order, last=True).select(
+        key, *[F.col(c).alias("_u_" + c) for c in columns], F.lit(True).alias("_matched"))
+    joined = target.join(last, key, "left")
+    out = joined
+    for c in columns:
+        out = out.withColumn(c, F.when(F.col("_matched"), F.col("_u_" + c)).otherwise(F.col(c)))
+    if touch_at is not None:
+        out = out.withColumn(touched, F.when(F.col("_matched"), touch_at).otherwise(F.col(touched)))
+    return out.select(*target.columns)
+
+
 def insert_new_listings(stored: DataFrame, decoded: DataFrame, now: str | dt.datetime) -> DataFrame:
     """Stored listings plus one new row per unknown property, from its first message by
     (timestamp, partition, offset), NULL times first. Stored rows never change."""
@@ -78,7 +115,7 @@ def insert_new_listings(stored: DataFrame, decoded: DataFrame, now: str | dt.dat
     new = (listing_rows(first, now)
            .join(stored.select("property_id"), "property_id", "left_anti"))
     new = assign_ids(new, _max_id(stored), "property_id")
-    return stored.select(*LISTING_COLUMNS).unionByName(new.select(*LISTING_COLUMNS))
+    return insert_if_absent(stored.select(*LISTING_COLUMNS), new, "property_id", F.col("id"))
 
 
 UPDATED_FIELDS = ["neighborhood_id", "property_type_id", "price", "bedrooms", "bathrooms",
@@ -111,13 +148,11 @@ def upsert_listings(stored: DataFrame, decoded: DataFrame, now: str | dt.datetim
 
 def apply_price_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
     """Each listing takes the new price of its last change by (change_date, id)."""
-    updates = changes.where(F.col("property_id").isNotNull() & F.col("new_price").isNotNull()
-                            & F.col("change_date").isNotNull())
-    latest = (updates.groupBy("property_id")
-              .agg(F.max_by("new_price", F.struct("change_date", "id")).alias("_new_price")))
-    return (listings.join(latest, "property_id", "left")
-            .withColumn("price", F.coalesce(F.col("_new_price"), F.col("price")))
-            .select(*LISTING_COLUMNS))
+    updates = (changes.where(F.col("property_id").isNotNull() & F.col("new_price").isNotNull()
+                             & F.col("change_date").isNotNull())
+               .select("property_id", F.col("new_price").alias("price"), "change_date", "id"))
+    return keyed_update(listings.select(*LISTING_COLUMNS), updates, "property_id",
+                        F.struct("change_date", "id"), ["price"])
 
 
 def _id_text(c: str = "id") -> Column:

@@ -70,3 +70,11 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows to a table, creating it when absent."""
     df.write.mode("append").format(fmt).save(path)
+
+
+def console_feed(lines: DataFrame, checkpoint: str, truncate: bool = False):
+    """Print a streaming feed of ``(label, line)`` rows to the driver's console, one line per
+    record, with a checkpoint so a restarted feed resumes where it stopped."""
+    return (lines.select("line").writeStream.format("console")
+            .option("truncate", str(truncate).lower()).option("numRows", 1_000_000)
+            .option("checkpointLocation", checkpoint).outputMode("append"))

@@ -338,3 +338,14 @@ def latest_updates(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     rest = [c for c in df.columns if c not in key and c != "batch_id"]
     return (df.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("u"))
             .select(*key, *[F.col("u")[c].alias(c) for c in rest]))
+
+
+def console_report(spark: SparkSession, output_paths: dict[str, str], run: RunFolder):
+    """Print the labelled lines of the application's outputs to the console as they arrive,
+    each output folder read as a file stream; returns the started queries."""
+    from ..sources.sinks import console_feed
+    queries = []
+    for name, path in output_paths.items():
+        lines = spark.readStream.schema("label string, line string").parquet(path)
+        queries.append(console_feed(lines, run.checkpoint("console_" + name)).start())
+    return queries

@@ -98,3 +98,20 @@ def test_assign_ids_are_dense(spark):
     df = spark.range(1000).select(F.format_string("P%04d", "id").alias("property_id"))
     ids = sorted(r.id for r in mt.assign_ids(df.repartition(7), 41, "property_id").collect())
     assert ids == list(range(42, 1042))
+
+
+def test_insert_if_absent_first_row_wins(spark):
+    # Made-up user rows: an existing email, and one new email sent twice.
+    target = spark.createDataFrame([(1, "a@x", "A", "pending")], "id int, email string, name string, status string")
+    incoming = spark.createDataFrame([(7, "a@x", "A2"), (8, "b@x", "B1"), (9, "b@x", "B2")],
+                                     "id int, email string, name string")
+    out = mt.insert_if_absent(target, incoming, "email", F.col("id"), {"status": F.lit("pending")})
+    assert sorted(map(tuple, out.collect())) == [(1, "a@x", "A", "pending"), (8, "b@x", "B1", "pending")]
+
+
+def test_keyed_update_touches_matched_rows(spark):
+    t0, t1 = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    target = spark.createDataFrame([(1, 100, t0), (2, 200, t0)], "id int, price int, updated_at timestamp_ntz")
+    updates = spark.createDataFrame([(1, 100, 5), (3, 999, 6)], "id int, price int, seq int")
+    out = mt.keyed_update(target, updates, "id", F.col("seq"), ["price"], F.lit(t1).cast("timestamp_ntz"))
+    assert sorted(map(tuple, out.collect())) == [(1, 100, t1), (2, 200, t0)]
