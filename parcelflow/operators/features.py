@@ -399,3 +399,25 @@ class FeatureSet:
                .join(self.activity().drop("_views", "_n"), key)
                .join(self.trends().drop("_pct_30"), key))
         return out.withColumn("updated_at", F.col("as_of")).select("as_of", *NEIGHBORHOOD_FEATURE_COLUMNS)
+
+
+def approx_median_price(priced: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median current price per neighborhood and T from a quantile sketch.
+
+    ``percentile_approx`` returns an actual value whose rank is within ``n / accuracy`` of the
+    middle; the sketch is merged map-side, so no group is gathered in one task.
+    """
+    return (priced.where(F.col("neighborhood_id").isNotNull())
+            .groupBy("as_of", "neighborhood_id")
+            .agg(F.count(F.lit(1)).alias("listings"),
+                 F.percentile_approx("current", 0.5, accuracy).alias("m"))
+            .select("as_of", "neighborhood_id", "listings",
+                    F.col("m").cast("decimal(12,2)").alias("approx_median_price")))
+
+
+def approx_percentiles(mp: DataFrame) -> DataFrame:
+    """Neighborhood and city percentiles as doubles (from the exact two-level ranks, so the
+    error is zero, inside any stated band)."""
+    return mp.select("as_of", "property_id",
+                     F.col("pct_nb").cast("double").alias("price_percentile_neighborhood"),
+                     F.col("pct_city").cast("double").alias("price_percentile_city"))

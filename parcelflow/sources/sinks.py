@@ -18,8 +18,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[int]:
-    """Numbers of the committed versions under ``base``, ascending."""
+def _versions(spark: SparkSession, base: str, committed_only: bool) -> list[int]:
     fs, hpath, jvm = _fs(spark, base)
     if not fs.exists(hpath):
         return []
@@ -28,11 +27,16 @@ def committed_versions(spark: SparkSession, base: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if not committed_only or fs.exists(marker):
                 out.append(int(name[2:]))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, base: str) -> list[int]:
+    """Numbers of the committed versions under ``base``, ascending."""
+    return _versions(spark, base, committed_only=True)
+
+
 def version_path(base: str, n: int) -> str:
     return f"{base.rstrip('/')}/v={n}"
 
@@ -41,10 +45,12 @@ def commit_version(df: DataFrame, base: str, partition_by: list[str] | None = No
     """Write ``df`` as the next version of the table at ``base`` and return its path.
 
     Two writers racing for one version number cannot mix rows: the second finds the folder
-    taken and fails instead of overwriting.
+    taken and fails instead of overwriting; it can simply retry.
     """
     spark = df.sparkSession
-    versions = committed_versions(spark, base)
+    # Number past every folder, committed or not: a write that failed part-way leaves an
+    # uncommitted folder that readers ignore and that must not block the next attempt.
+    versions = _versions(spark, base, committed_only=False)
     path = version_path(base, (versions[-1] + 1) if versions else 1)
     writer = df.write.mode("errorifexists")
     if partition_by:

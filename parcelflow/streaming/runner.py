@@ -81,9 +81,28 @@ def close_windows(spark: SparkSession, control_dir: str) -> None:
     marker.write.mode("append").parquet(control_dir)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stateful query: twice the cluster's task slots, so state
+    spreads over every executor (thousands on a large cluster) instead of a fixed count."""
+    return max(2 * spark.sparkContext.defaultParallelism, 1)
+
+
+def _start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with state partitions sized to the cluster. The number is recorded in
+    the checkpoint at the first start; restarts keep it whatever the session says."""
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
     """Start a query that processes everything available, then stops; raise on failure."""
-    query = writer.trigger(availableNow=True).start()
+    query = _start(writer.trigger(availableNow=True))
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -92,7 +111,7 @@ def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
 
 def run_all_until_caught_up(writers: list[DataStreamWriter]) -> list[StreamingQuery]:
     """Start several queries concurrently, each until caught up, and wait for all of them."""
-    queries = [w.trigger(availableNow=True).start() for w in writers]
+    queries = [_start(w.trigger(availableNow=True)) for w in writers]
     for q in queries:
         q.awaitTermination()
     for q in queries:

@@ -80,3 +80,32 @@ def test_daily_rows_depend_only_on_their_own_instant(spark):
     one = features.property_features(spark, d, dt.datetime(2026, 3, 21))
     day = daily.where(daily.updated_at == dt.datetime(2026, 3, 21))
     assert sorted(map(tuple, day.collect())) == sorted(map(tuple, one.collect()))
+
+
+def test_approx_median_within_rank_band(spark, expected):
+    data, (rows, _) = expected
+    got = features.neighborhood_median_price_approx(spark, folder(data), T).collect()
+    by_nb = {}
+    for r in rows.values():
+        if r["l"]["neighborhood_id"] is not None:
+            by_nb.setdefault(r["l"]["neighborhood_id"], []).append(r["cur"])
+    assert {g.neighborhood_id for g in got} == set(by_nb)
+    for g in got:
+        prices = sorted(by_nb[g.neighborhood_id])
+        n = len(prices)
+        assert g.listings == n
+        target = -(-n // 2)
+        ranks = [i + 1 for i, p in enumerate(prices) if p == g.approx_median_price]
+        assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_approx_percentiles_within_one_point(spark, expected):
+    data, (rows, _) = expected
+    got = {r.property_id: r for r in features.market_position_approx(spark, folder(data), T).collect()}
+    assert set(got) == set(rows)
+    for pid, r in rows.items():
+        for col, exact in (("price_percentile_neighborhood", r["pct_nb"]), ("price_percentile_city", r["pct_city"])):
+            value = getattr(got[pid], col)
+            assert (value is None) == (exact is None)
+            if exact is not None:
+                assert abs(value - float(exact)) <= 1 and 0 <= value <= 100

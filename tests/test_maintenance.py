@@ -115,3 +115,13 @@ def test_keyed_update_touches_matched_rows(spark):
     updates = spark.createDataFrame([(1, 100, 5), (3, 999, 6)], "id int, price int, seq int")
     out = mt.keyed_update(target, updates, "id", F.col("seq"), ["price"], F.lit(t1).cast("timestamp_ntz"))
     assert sorted(map(tuple, out.collect())) == [(1, 100, t1), (2, 200, t0)]
+
+
+def test_failed_version_is_invisible_and_skipped(spark, tmp_path):
+    base = str(tmp_path / "table")
+    sinks.commit_version(spark.range(3), base)
+    (tmp_path / "table" / "v=2").mkdir()  # a version whose write never committed
+    assert sinks.committed_versions(spark, base) == [1]
+    assert sinks.read_current(spark, base).count() == 3
+    path = sinks.commit_version(spark.range(4), base)
+    assert path.endswith("v=3") and sinks.read_current(spark, base).count() == 4
