@@ -21,6 +21,7 @@ def _messages(spark, values, topic="cdc.public.users"):
 
 
 def test_normalize_rules(spark):
+    # Made-up change messages, some deliberately malformed, for the test.
     raw = _messages(spark, [
         '{"id":7,"__op":"u","__ts_ms":5,"__source":{"table":"users"}}',
         '{}',
@@ -56,6 +57,7 @@ def test_audit_json_is_escaped_with_explicit_nulls(spark):
 
 
 def test_bad_values_are_quarantined(spark):
+    # Made-up change messages with values that do not convert.
     raw = _messages(spark, ['{"id": "abc", "__op": "c"}', '[1]', None, '{"id": 3, "__op": "d"}'])
     typed = cdc.typed_users(raw)
     assert [r.id for r in typed.rows.collect()] == [3]

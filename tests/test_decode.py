@@ -59,6 +59,7 @@ def _raw(spark, values, topic="property-listings"):
 
 
 def test_listing_edge_cases(spark):
+    # Made-up messages, several deliberately corrupted, for the test.
     raw = _raw(spark, [
         '{"neighborhoodId": 3, "timestamp": "2026-03-01T08:15:00"}',   # no fraction, no area
         '{"propertyId": "P", "bedrooms": 3.0, "price": "12.5"}',       # float int, numeric text
@@ -78,6 +79,7 @@ def test_listing_edge_cases(spark):
 
 
 def test_on_error_modes(spark):
+    # Made-up messages; the second is deliberately truncated.
     raw = _raw(spark, ['{"propertyId": "P"}', '{"propertyId": '])
     assert dec.decode_listings(raw, "drop").rows.count() == 1
     q = dec.decode_listings(raw, "quarantine")
@@ -87,6 +89,7 @@ def test_on_error_modes(spark):
 
 
 def test_landing_split_keeps_any_object(spark):
+    # Made-up values, some deliberately invalid, for the test.
     raw = _raw(spark, ['{"a": 1, "extra": [1]}', '{"a": ', 'null', '[1]', '{}', ''],
                topic="market-events")
     kept, rejects = ms.split_landing(raw)
@@ -104,6 +107,7 @@ def test_deduplicate_is_idempotent(spark):
 
 
 def test_lateness_buckets(spark):
+    # Made-up messages carrying only an event time.
     ts = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
     rows = [("t", "k", f'{{"timestamp": "{v}"}}', 0, i, ts) for i, v in enumerate([
         "2026-03-01T12:00:30", "2026-03-01T11:58:00", "2026-03-01T11:30:00",
