@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..operators import analytics as an
 from ..operators import cdc
@@ -50,50 +50,68 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-# Windowed analytics on the arrival clock -------------------------------------------------
+# Windowed analytics ----------------------------------------------------------------------
 
-def stats_on_arrival(env: DataFrame, size: str = "5 minutes") -> DataFrame:
-    rows = dec.decode_listings(env, keep_arrival=True).rows
-    return an.neighborhood_stats(rows, F.col(dec.ARRIVAL), size)
+def _stats(rows: DataFrame, time: Column) -> DataFrame:
+    return an.neighborhood_stats(rows, time)
 
 
-def counts_on_arrival(env: DataFrame, size: str = "10 minutes") -> DataFrame:
-    rows = dec.decode_interactions(env, keep_arrival=True).rows
-    return an.interaction_counts(rows, F.col(dec.ARRIVAL), size)
+def _counts(rows: DataFrame, time: Column) -> DataFrame:
+    return an.interaction_counts(rows, time)
 
 
-def hot_on_arrival(env: DataFrame, size: str = "10 minutes", threshold: int = 5) -> DataFrame:
-    return an.hot_properties(counts_on_arrival(env, size), threshold)
+def _hot(rows: DataFrame, time: Column) -> DataFrame:
+    return an.hot_properties(an.interaction_counts(rows, time))
 
 
-def trends_on_arrival(env: DataFrame, size: str = "1 hour", band: float = 0.3) -> DataFrame:
-    rows = dec.decode_market_events(env, keep_arrival=True).rows
-    return an.market_trends(rows, F.col(dec.ARRIVAL), size, band)
+def _trends(rows: DataFrame, time: Column) -> DataFrame:
+    return an.market_trends(rows, time)
 
 
 WINDOWED = {
-    "neighborhood_stats": (LISTING_TOPIC, stats_on_arrival),
-    "interaction_counts": (INTERACTION_TOPIC, counts_on_arrival),
-    "hot_properties": (INTERACTION_TOPIC, hot_on_arrival),
-    "market_trends": (MARKET_EVENT_TOPIC, trends_on_arrival),
+    "neighborhood_stats": (LISTING_TOPIC, _stats),
+    "interaction_counts": (INTERACTION_TOPIC, _counts),
+    "hot_properties": (INTERACTION_TOPIC, _hot),
+    "market_trends": (MARKET_EVENT_TOPIC, _trends),
 }
+EVENT_TIME = "event_time"
 
 
-def windowed(spark: SparkSession, source: str, run: RunFolder, name: str,
-             delay: str = DEFAULT_DELAY, close: bool = True) -> str:
-    """Run one windowed aggregate on the arrival clock into an exactly-once file sink.
+def on_arrival(env: DataFrame, name: str) -> DataFrame:
+    """One windowed aggregate of envelopes, windowed on their arrival time."""
+    topic, aggregate = WINDOWED[name]
+    rows = dec.decode(env.where(F.col("topic") == topic), dec.TOPIC_FIELDS[topic], keep_arrival=True).rows
+    return aggregate(rows, F.col(dec.ARRIVAL))
+
 
-    Each window and key is emitted once, when the watermark passes the window end. With
-    ``close`` the end of the bounded input is marked afterwards and the query is resumed from
-    its checkpoint, which flushes the windows still open.
+def windowed(spark: SparkSession, source: str, run: RunFolder, name: str,
+             delay: str = DEFAULT_DELAY, close: bool = True, clock: str = "arrival") -> str:
+    """Run one windowed aggregate into an exactly-once file sink.
+
+    ``clock`` is ``arrival`` (the envelope time; nothing is late while partitions are read in
+    step) or ``event`` (the time in the message, or the arrival time when it has none; rows
+    later than the watermark delay are dropped and counted in the query progress). Each
+    window and key is emitted once, when the watermark passes the window end. With ``close``
+    the end of the bounded input is marked afterwards and the query is resumed from its
+    checkpoint, which flushes the windows still open.
     """
     use_utc(spark)
     rn.use_max_watermark(spark)
     rn.prefer_rocksdb_state(spark)
-    topic, build = WINDOWED[name]
-    env = rn.with_control(stream_envelopes(spark, source, [topic]),
-                          rn.control_stream(spark, run.control), delay)
-    result = build(env)
+    topic, aggregate = WINDOWED[name]
+    control = rn.control_stream(spark, run.control)
+    env = stream_envelopes(spark, source, [topic])
+    if clock == "arrival":
+        result = on_arrival(rn.with_control(env, control, delay), name)
+    elif clock == "event":
+        rows = dec.decode(env, dec.TOPIC_FIELDS[topic], keep_arrival=True).rows.withColumn(
+            EVENT_TIME, F.coalesce(F.col("timestamp"), F.col(dec.ARRIVAL)))
+        marked = rn.with_control(rows, control, delay, time_col=EVENT_TIME)
+        # Markers carry no partition; the filter reads it through the event-time column, so
+        # it stays above the markers' watermark.
+        result = aggregate(marked.where(F.col("partition").isNotNull()), F.col(EVENT_TIME))
+    else:
+        raise ValueError("clock must be 'arrival' or 'event'")
     rn.run_until_caught_up(rn.file_sink(result, run.out(name), run.checkpoint(name)))
     if close:
         rn.close_windows(spark, run.control)

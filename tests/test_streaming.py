@@ -16,8 +16,8 @@ from tests.support import assert_same_rows, folder
 
 
 def _batch_on_arrival(spark, d, name):
-    topic, build = jobs.WINDOWED[name]
-    return build(read_envelopes(spark, table_path(d, ESTATE_MESSAGES), [topic]))
+    topic, _ = jobs.WINDOWED[name]
+    return jobs.on_arrival(read_envelopes(spark, table_path(d, ESTATE_MESSAGES), [topic]), name)
 
 
 def _rows(df):
@@ -94,3 +94,12 @@ def test_analytics_app_equals_its_batch_parts(spark):
     for p in parts[1:]:
         want = want.unionByName(p)
     assert_same_rows(_rows(app), _rows(want), "app")
+
+
+def test_event_clock_stream_equals_batch_when_nothing_is_late(spark, tmp_path):
+    d = folder("odd")
+    run = jobs.RunFolder(spark, str(tmp_path))
+    out = jobs.windowed(spark, table_path(d, ESTATE_MESSAGES), run, "market_trends", clock="event")
+    got = spark.read.parquet(out)
+    want = events.market_trends(spark, d)
+    assert_same_rows(_rows(got.select(*want.columns)), _rows(want), "event clock")
