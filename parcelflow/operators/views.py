@@ -25,9 +25,12 @@ def ts_literal(value: str | dt.datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def listing_per_property(listings: DataFrame) -> DataFrame:
-    """One listing per ``property_id`` (the smallest ``id`` when a property is stored twice)."""
-    return one_per_key(listings.where(F.col("property_id").isNotNull()), "property_id", "id")
+def listing_per_property(listings: DataFrame, *columns: str) -> DataFrame:
+    """One listing per ``property_id`` (the smallest ``id`` when a property is stored twice),
+    carrying only ``columns`` (all when none are named) through the shuffle."""
+    keep = ["property_id", "id", *[c for c in columns if c not in ("property_id", "id")]] if columns \
+        else listings.columns
+    return one_per_key(listings.where(F.col("property_id").isNotNull()).select(*keep), "property_id", "id")
 
 
 def neighborhood_lookup(neighborhoods: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def recent_price_changes(changes: DataFrame, listings: DataFrame, neighborhoods:
     their listing's neighborhood, amount and percentage."""
     cutoff = F.date_sub(F.to_date(ts_literal(as_of)), days).cast("timestamp_ntz")
     recent = changes.where(F.col("change_date") >= cutoff)
-    lst = listing_per_property(listings).select("property_id", "neighborhood_id")
+    lst = listing_per_property(listings, "neighborhood_id").select("property_id", "neighborhood_id")
     new, old = F.col("new_price"), F.col("old_price")
     pct = F.try_divide((new - old).cast("double"), old.cast("double")) * 100
     return (recent.join(lst, "property_id", "inner")
@@ -91,7 +94,7 @@ def with_listing_context(df: DataFrame, listings: DataFrame, neighborhoods: Data
                          price_name: str = "price") -> DataFrame:
     """Left-join each row to its listing (price, activity, neighborhood) and that
     neighborhood's name and city; unmatched parts stay NULL."""
-    lst = listing_per_property(listings).select(
+    lst = listing_per_property(listings, "price", "is_active", "neighborhood_id").select(
         "property_id", F.col("price").alias(price_name), "is_active", "neighborhood_id")
     nb = neighborhood_lookup(neighborhoods).select("neighborhood_id", "neighborhood_name", "city")
     return (df.join(lst, "property_id", "left")
@@ -145,7 +148,7 @@ def reprice_listings(adjustments: DataFrame, listings: DataFrame) -> DataFrame:
     not chain.
     """
     pct = F.col("change_percentage").try_cast("decimal(20,10)")
-    lst = listing_per_property(listings).select("property_id", F.col("price").alias("old_price"))
+    lst = listing_per_property(listings, "price").select("property_id", F.col("price").alias("old_price"))
     old = F.col("old_price")
     exact_new = old + old * pct / F.lit(100).cast("decimal(3,0)")
     requests = adjustments.where(F.col("property_id").isNotNull()).select(
@@ -168,7 +171,7 @@ def listing_reconciliation(decoded: DataFrame, listings: DataFrame) -> DataFrame
     """Compare each property's latest listing message with the stored listing."""
     msg = latest_message_per_property(decoded).select(
         "property_id", F.col("price").alias("message_price"), F.lit(True).alias("_in_msg"))
-    stored = listing_per_property(listings).select(
+    stored = listing_per_property(listings, "price").select(
         "property_id", F.col("price").alias("stored_price"), F.lit(True).alias("_in_table"))
     joined = msg.join(stored, "property_id", "full_outer")
     rounded = half_up_decimal(F.col("message_price"), 12, 2)
