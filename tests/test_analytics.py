@@ -133,3 +133,46 @@ def test_report_line_formats(spark):
     assert lines["HOT_PROPERTY"].startswith("HOT_PROPERTY> (PROP_")
     assert "priceRange=[" in lines["NEIGHBORHOOD_STATS"]
     assert lines["MARKET_TREND"].startswith("MARKET_TREND> MarketTrend{neighborhood='")
+
+
+def _money(x):
+    return "null" if x is None else _exact_text(x, 2)
+
+
+def test_listing_and_alert_lines_match_brute_force(spark):
+    d = folder("odd")
+    env = envelopes("odd")
+    listings = brute.decode(env, "property-listings")
+    want = [f"NEW_LISTING> PropertyListing{{id='{r['property_id']}', neighborhood='{r['neighborhood_id']}', "
+            f"price={_money(r['price'])}, bedrooms={r['bedrooms']}, sqft={r['square_feet']}}}"
+            .replace("'None'", "'null'") for r in listings]
+    changes = brute.decode(env, "price-changes")
+    for r in changes:
+        p = r["change_percentage"]
+        if abs(p) > 10:
+            level = "HIGH" if abs(p) > 20 else "MEDIUM" if abs(p) > 15 else "LOW"
+            want.append(f"PRICE_ALERT> PriceAlert{{property='{r['property_id']}', change={_money(p)}%, "
+                        f"level='{level}', reason='{r['change_reason']}'}}".replace("'None'", "'null'"))
+    got = [r.line for r in events.report_lines(spark, d).where(
+        F.col("label").isin("NEW_LISTING", "PRICE_ALERT")).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_enrichment_keeps_unmatched_rows(spark):
+    d = folder("odd")
+    from parcelflow.plans import tables
+    listings = {r["property_id"]: r for r in pq.read_table(f"{d}/property_listings.parquet").to_pylist()}
+    hoods = {r["id"]: r for r in pq.read_table(f"{d}/neighborhoods.parquet").to_pylist()}
+    alerts = events.price_alerts(spark, d).collect()
+    got = tables.price_alert_enrichment(spark, d).collect()
+    assert len(got) == len(alerts)
+    for r in got:
+        l = listings.get(r.property_id)
+        assert r.listing_price == (l["price"] if l else None)
+        n = hoods.get(l["neighborhood_id"]) if l else None
+        assert r.neighborhood_name == (n["name"] if n else None) and r.city == (n["city"] if n else None)
+    hot = tables.hot_property_details(spark, d).collect()
+    assert len(hot) == events.hot_properties(spark, d).count()
+    for r in hot:
+        l = listings.get(r.property_id)
+        assert r.price == (l["price"] if l else None) and r.is_active == (l["is_active"] if l else None)
