@@ -19,6 +19,13 @@ def event_time(df: DataFrame, time_col: str = "timestamp", fallback: str = ARRIV
     return F.coalesce(F.col(time_col), F.col(fallback))
 
 
+def assign_fixed_windows(df: DataFrame, time: Column, size: str = "30 seconds") -> DataFrame:
+    """Tag each row with the tumbling window holding ``time`` (``window_start``,
+    ``window_end``) without aggregating; a pure projection, so it streams without state."""
+    w = F.window(time, size)
+    return df.select("*", w.start.alias("window_start"), w.end.alias("window_end"))
+
+
 def _windowed(df: DataFrame, time: Column, size: str, key: str,
               aggs: dict[str, Column]) -> DataFrame:
     w = F.window(time, size)

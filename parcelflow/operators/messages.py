@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions import json_fields as jf
 from ..functions.text import iso_instant, or_null
-from .decode import ARRIVAL, judge_all
+from .analytics import assign_fixed_windows
+from .decode import judge_all
 
 
 def deduplicate(envelopes: DataFrame) -> DataFrame:
@@ -85,8 +86,8 @@ def split_landing(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def archive_lines(envelopes: DataFrame, size: str = "30 seconds") -> DataFrame:
     """``[<arrival instant>] Key: <k>, Value: <v>`` per message, with its arrival window."""
-    w = F.window("timestamp", size)
     line = F.concat(F.lit("["), iso_instant(F.col("timestamp")), F.lit("] Key: "),
                     or_null(F.col("key")), F.lit(", Value: "), or_null(F.col("value")))
-    return envelopes.select(w.start.alias("window_start"), w.end.alias("window_end"),
-                            line.alias("line"))
+    return (assign_fixed_windows(envelopes.select(line.alias("line"), "timestamp"),
+                                 F.col("timestamp"), size)
+            .select("window_start", "window_end", "line"))

@@ -78,6 +78,13 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
+def stream_to_table(df: DataFrame, table: str, checkpoint: str, fmt: str = "parquet"):
+    """A streaming append into a catalog table, created when absent; the checkpoint and the
+    sink's commit log deliver each micro-batch once."""
+    return (df.writeStream.format(fmt).outputMode("append")
+            .option("checkpointLocation", checkpoint).toTable(table))
+
+
 def console_feed(lines: DataFrame, checkpoint: str, truncate: bool = False):
     """Print a streaming feed of ``(label, line)`` rows to the driver's console, one line per
     record, with a checkpoint so a restarted feed resumes where it stopped."""

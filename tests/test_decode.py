@@ -5,7 +5,6 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from parcelflow.operators import decode as dec
 from parcelflow.operators import messages as ms

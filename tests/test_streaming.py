@@ -1,17 +1,12 @@
 """Streams equal the batch result on the arrival clock; restarts add nothing."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
-from parcelflow.operators import analytics as an
-from parcelflow.operators import decode as dec
 from parcelflow.plans import events, streams
 from parcelflow.sources.tables import ESTATE_MESSAGES, table_path
 from parcelflow.sources.topics import read_envelopes
 from parcelflow.streaming import jobs
-from parcelflow.streaming import runner as rn
 from tests.support import assert_same_rows, folder
 
 
