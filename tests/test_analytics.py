@@ -176,3 +176,16 @@ def test_enrichment_keeps_unmatched_rows(spark):
     for r in hot:
         l = listings.get(r.property_id)
         assert r.price == (l["price"] if l else None) and r.is_active == (l["is_active"] if l else None)
+
+
+@pytest.mark.parametrize("data", ["odd", "sf0.01"])
+def test_market_event_daily_summary(spark, data):
+    rows = brute.decode(envelopes(data), "market-events")
+    groups = {}
+    for r in rows:
+        groups.setdefault((_time(r).date(), r["neighborhood_id"], r["event_type"]), []).append(r["impact_score"])
+    expected = [(d, n, e, len(v), sum(v) / len(v), min(v), max(v)) for (d, n, e), v in groups.items()]
+    got = events.market_event_daily_summary(spark, folder(data)).select(
+        "day", "neighborhood_id", "event_type", "events", "avg_impact_score", "min_impact_score",
+        "max_impact_score").collect()
+    assert_same_rows([tuple(r) for r in got], expected, "daily summary")
