@@ -48,12 +48,13 @@ def read_envelopes(spark: SparkSession, path: str, topics: Sequence[str] | None
 
     The topic filter is pushed into the Parquet scan. Decoding JSON is CPU-bound, so when the
     scan yields fewer than ``min_partitions`` partitions (a small table stored as one row
-    group) the rows are spread round-robin over ``min_partitions`` tasks; a large table
-    already has more splits than that and is left alone.
+    group) the rows are spread over ``min_partitions`` tasks by a hash of (partition, offset),
+    which is even and needs no sort; a large table already has more splits than that and is
+    left alone.
     """
     df = _only(spark.read.schema(ENVELOPE).parquet(path), topics)
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
+        df = df.repartition(min_partitions, "partition", "offset")
     return df
 
 

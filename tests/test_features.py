@@ -8,7 +8,7 @@ import pytest
 from parcelflow.operators import features as ft
 from parcelflow.plans import features
 from tests.brute_features import features as brute_features
-from tests.support import folder
+from tests.support import assert_same_rows, folder
 
 T = dt.datetime(2026, 3, 25, 12, 0, 0)
 
@@ -109,3 +109,42 @@ def test_approx_percentiles_within_one_point(spark, expected):
             assert (value is None) == (exact is None)
             if exact is not None:
                 assert abs(value - float(exact)) <= 1 and 0 <= value <= 100
+
+
+def test_rows_after_the_instant_change_nothing(spark):
+    from parcelflow.operators.features import FeatureSet
+    from parcelflow.sources import tables as tb
+    d = folder("odd")
+    read = {n: tb.read_table(spark, d, n) for n in (tb.LISTINGS, tb.PRICE_CHANGES, tb.INTERACTIONS, tb.NEIGHBORHOODS)}
+    later = T + dt.timedelta(seconds=1)
+    # Made-up rows dated after the instant: a price change, views and a new listing.
+    changes = read[tb.PRICE_CHANGES].unionByName(read[tb.PRICE_CHANGES].limit(50).selectExpr(
+        "id + 1000000 AS id", "property_id", "old_price", "new_price * 2 AS new_price",
+        f"TIMESTAMP_NTZ '{later}' AS change_date", "change_reason"))
+    views = read[tb.INTERACTIONS].unionByName(read[tb.INTERACTIONS].limit(50).selectExpr(
+        "id + 1000000 AS id", "property_id", "user_id", "'view' AS interaction_type",
+        f"TIMESTAMP_NTZ '{later}' AS interaction_date", "session_id", "device_type", "source"))
+    listings = read[tb.LISTINGS].unionByName(read[tb.LISTINGS].limit(5).selectExpr(
+        "id + 1000000 AS id", "concat(property_id, 'X') AS property_id", "neighborhood_id",
+        "property_type_id", "price", "bedrooms", "bathrooms", "square_feet", "lot_size_sqft",
+        "year_built", f"TIMESTAMP_NTZ '{later}' AS listing_date", "true AS is_active", "latitude", "longitude"))
+    base = FeatureSet(read[tb.LISTINGS], read[tb.PRICE_CHANGES], read[tb.INTERACTIONS], read[tb.NEIGHBORHOODS], [T])
+    more = FeatureSet(listings, changes, views, read[tb.NEIGHBORHOODS], [T])
+    for a, b in ((base.property_features(), more.property_features()),
+                 (base.neighborhood_features(), more.neighborhood_features())):
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from parcelflow.plans import events
+    d = folder("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = [tuple(r) for r in events.neighborhood_stats(spark, d).collect()]
+        b = [tuple(r) for r in features.market_position(spark, d, T).collect()]
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        assert_same_rows([tuple(r) for r in events.neighborhood_stats(spark, d).collect()], a, "stats")
+        assert_same_rows([tuple(r) for r in features.market_position(spark, d, T).collect()], b, "position")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
