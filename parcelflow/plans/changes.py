@@ -11,11 +11,13 @@ from ..sources.topics import CHANGE_TOPICS, read_envelopes
 
 
 def change_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Change messages of the three change topics (users, orders, products)."""
     use_utc(spark)
     return read_envelopes(spark, table_path(folder, CHANGE_MESSAGES), CHANGE_TOPICS)
 
 
 def snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly full exports of the properties table."""
     use_utc(spark)
     return read_table(spark, folder, SNAPSHOTS)
 
@@ -36,14 +38,17 @@ def change_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit records of user changes with a JSON body of id, name and email."""
     return cdc.audit_users(cdc.typed_users(change_messages(spark, folder)).rows)
 
 
 def order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit records of order changes with a JSON body of the order's fields."""
     return cdc.audit_orders(cdc.typed_orders(change_messages(spark, folder)).rows)
 
 
 def product_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit records of product changes with a JSON body of the product's fields."""
     return cdc.audit_products(cdc.typed_products(change_messages(spark, folder)).rows)
 
 

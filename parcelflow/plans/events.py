@@ -18,6 +18,8 @@ from ..sources.topics import read_envelopes
 
 
 def messages(spark: SparkSession, folder: str, *topics: str) -> DataFrame:
+    """Envelopes of the event topics (all when none are named), spread over the cluster's
+    task slots when the stored table has fewer splits than that."""
     use_utc(spark)
     return read_envelopes(spark, table_path(folder, ESTATE_MESSAGES), topics or None,
                           min_partitions=spark.sparkContext.defaultParallelism)

@@ -17,6 +17,7 @@ DEFAULT_LAST_DAY = dt.date(2026, 3, 31)
 
 
 def feature_set(spark: SparkSession, folder: str, cutoffs) -> ft.FeatureSet:
+    """The feature pieces for the given instants over the stored tables of ``folder``."""
     use_utc(spark)
     tables = [tb.read_table(spark, folder, name)
               for name in (tb.LISTINGS, tb.PRICE_CHANGES, tb.INTERACTIONS, tb.NEIGHBORHOODS)]
@@ -28,46 +29,56 @@ def _at(df: DataFrame) -> DataFrame:
 
 
 def price_features(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Current price, price per square foot and 7- and 30-day price change per active listing."""
     return _at(feature_set(spark, folder, [as_of]).prices())
 
 
 def price_volatility(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Sample standard deviation of each active listing's percentage changes over 30 days."""
     return _at(feature_set(spark, folder, [as_of]).volatility())
 
 
 def market_position(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Price relative to the neighborhood mean and percentiles within neighborhood and city."""
     return _at(ft.market_position_columns(feature_set(spark, folder, [as_of]).position()))
 
 
 def engagement_features(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Recent views and all favorites and contact requests per active listing."""
     return _at(feature_set(spark, folder, [as_of]).engagement())
 
 
 def listing_age_features(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Days on market and a recency score halving every thirty days."""
     return _at(feature_set(spark, folder, [as_of]).age())
 
 
 def neighborhood_market_metrics(spark: SparkSession, folder: str,
                                 as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Mean and median current price, mean price per square foot, active and new listings."""
     return _at(feature_set(spark, folder, [as_of]).market())
 
 
 def neighborhood_activity(spark: SparkSession, folder: str,
                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Seven-day views and mean days on market per neighborhood."""
     return _at(feature_set(spark, folder, [as_of]).activity().drop("_views", "_n"))
 
 
 def neighborhood_trends(spark: SparkSession, folder: str,
                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Seven- and thirty-day percentage change of each neighborhood's summed prices."""
     return _at(feature_set(spark, folder, [as_of]).trends().drop("_pct_30"))
 
 
 def neighborhood_context(spark: SparkSession, folder: str,
                          as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each listing's neighborhood activity relative to the busiest, and its price trend."""
     return _at(feature_set(spark, folder, [as_of]).context().drop("_trend"))
 
 
 def composite_scores(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Demand and investment scores per active listing."""
     return _at(feature_set(spark, folder, [as_of]).scores())
 
 
@@ -92,6 +103,7 @@ def property_features(spark: SparkSession, folder: str, as_of: dt.datetime = DEF
 
 
 def midnights(first: dt.date, last: dt.date) -> list[dt.datetime]:
+    """Midnight of every date from ``first`` to ``last``, inclusive."""
     days = (last - first).days
     return [dt.datetime.combine(first + dt.timedelta(days=i), dt.time()) for i in range(days + 1)]
 

@@ -16,6 +16,7 @@ DEFAULT_AS_OF = dt.datetime(2026, 3, 25, 12, 0, 0)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One stored table of ``folder`` in a UTC session."""
     use_utc(spark)
     return tb.read_table(spark, folder, name)
 
@@ -74,24 +75,30 @@ def listing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: interactions, views, distinct properties and sessions, first and last activity."""
     return sm.user_activity_summary(table(spark, folder, tb.INTERACTIONS))
 
 
 def interaction_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per property: counts of each interaction type and of distinct users."""
     return sm.interaction_funnel(table(spark, folder, tb.INTERACTIONS))
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per browsing session: interactions, distinct properties and users, time span."""
     return sm.session_summary(table(spark, folder, tb.INTERACTIONS))
 
 
 def price_change_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per change reason: changes, increases, decreases and mean percentage change."""
     return sm.price_change_reason_summary(table(spark, folder, tb.PRICE_CHANGES))
 
 
 def interaction_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily interactions and views per device type and source."""
     return sm.interaction_channel_mix(table(spark, folder, tb.INTERACTIONS))
 
 
 def price_change_continuity(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes whose old price breaks from the previous change's new price."""
     return sm.price_change_continuity(table(spark, folder, tb.PRICE_CHANGES))
