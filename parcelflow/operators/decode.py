@@ -134,8 +134,13 @@ def _judgement(fields: tuple[Field, ...]) -> tuple[Column, list[Column]]:
     """The reject reason (NULL when valid) and the typed field columns for one schema, over
     the columns made by ``_staged``."""
     value, obj = F.col("value"), F.col("_obj")
-    names = [f.wire for f in fields]
-    unknown = F.exists(F.map_keys(obj), lambda k: ~k.isin(*names))
+    # Parsed objects never repeat a key, so a field outside the schema exists exactly when
+    # the object holds more keys than the schema fields it contains.
+    known = None
+    for f in fields:
+        here = F.col(_raw_col(f.wire)).isNotNull().cast("int")
+        known = here if known is None else known + here
+    unknown = F.size(obj) > known
     typed: list[Column] = []
     all_convert = None
     for f in fields:

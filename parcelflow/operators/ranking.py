@@ -5,6 +5,10 @@ values are first counted per distinct value, then split into coarse value bucket
 leading significant digits). The number of smaller values in the group is the sum of the
 bucket totals below the value's bucket, a window over at most a few thousand bucket rows per
 group, plus the count of smaller values inside its own bucket, a window over one bucket.
+
+The work per task is bounded by the value domain, not by the group size: with three
+significant digits a bucket spans 0.1% to 1% of its values, so for prices in cents a bucket
+holds at most about a hundred thousand distinct values however many listings share them.
 """
 
 from __future__ import annotations
