@@ -95,8 +95,6 @@ def windowed(spark: SparkSession, source: str, run: RunFolder, name: str,
     checkpoint, which flushes the windows still open.
     """
     use_utc(spark)
-    rn.use_max_watermark(spark)
-    rn.prefer_rocksdb_state(spark)
     topic, aggregate = WINDOWED[name]
     control = rn.control_stream(spark, run.control)
     env = stream_envelopes(spark, source, [topic])
@@ -272,8 +270,6 @@ def analytics_app(spark: SparkSession, source: str, run: RunFolder,
     Outputs are the labelled text lines of the console feed.
     """
     use_utc(spark)
-    rn.use_max_watermark(spark)
-    rn.prefer_rocksdb_state(spark)
     decoded_path = run.out("decoded")
     env = stream_envelopes(spark, source, EVENT_TOPICS)
     decoded = dec.judge_wide(env)
@@ -327,7 +323,6 @@ def processing_time_windows(spark: SparkSession, source: str, run: RunFolder) ->
     and key is the result (``latest_updates``). A processing-time watermark bounds the state.
     """
     use_utc(spark)
-    rn.prefer_rocksdb_state(spark)
 
     def on_clock(rows: DataFrame) -> DataFrame:
         return (rows.withColumn("processed_at", F.current_timestamp())

@@ -31,7 +31,7 @@ def with_control(data: DataFrame, control: DataFrame, delay: str,
     """Union data rows and end-of-input markers, each with a watermark on the arrival time
     (``time_col`` in the data, ``timestamp`` in the markers).
 
-    The global watermark is the larger of the two (``use_max_watermark``): while no marker
+    The global watermark is the larger of the two (``query_settings``): while no marker
     has arrived it is the data's own watermark; a far-future marker closes every window.
     The optimizer pushes filters below a watermark when they do not read the event-time
     column, which would drop the markers before their watermark sees them, so the marker
@@ -54,25 +54,6 @@ def with_control(data: DataFrame, control: DataFrame, delay: str,
     return data.unionByName(marks)
 
 
-def use_max_watermark(spark: SparkSession) -> None:
-    """Let the largest input watermark drive the query (stored in the checkpoint at start)."""
-    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
-
-
-ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
-                    "RocksDBStateStoreProvider")
-
-
-def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Keep window state in RocksDB (on local disk, checkpointed with the query) unless the
-    session already chose a state store; heap-backed state does not scale to large key
-    spaces."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) in (None, "",
-                                     "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def close_windows(spark: SparkSession, control_dir: str) -> None:
     """Write the end-of-input marker that closes all open windows on the next run."""
     marker = spark.createDataFrame(
@@ -81,23 +62,51 @@ def close_windows(spark: SparkSession, control_dir: str) -> None:
     marker.write.mode("append").parquet(control_dir)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
 def state_partitions(spark: SparkSession) -> int:
     """State partitions for a new stateful query: twice the cluster's task slots, so state
     spreads over every executor (thousands on a large cluster) instead of a fixed count."""
     return max(2 * spark.sparkContext.defaultParallelism, 1)
 
 
+def query_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings a new query of this package starts with.
+
+    - the largest input watermark drives the query, so an end-of-input marker can close
+      every window (while no marker has arrived the data's watermark is the only one);
+    - window state lives in RocksDB unless the session chose a state store other than the
+      default heap store, which does not scale to large key spaces;
+    - state is split into ``state_partitions`` partitions.
+    All three are fixed in the query's checkpoint at its first start.
+    """
+    provider_key = "spark.sql.streaming.stateStore.providerClass"
+    provider = spark.conf.get(provider_key, None)
+    return {
+        "spark.sql.streaming.multipleWatermarkPolicy": "max",
+        provider_key: ROCKSDB_PROVIDER if provider in (None, "", HEAP_PROVIDER) else provider,
+        "spark.sql.shuffle.partitions": str(state_partitions(spark)),
+    }
+
+
 def _start(writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query with state partitions sized to the cluster. The number is recorded in
-    the checkpoint at the first start; restarts keep it whatever the session says."""
+    """Start a query with ``query_settings``. A query copies the session's settings when it
+    starts, so they are set for the start only and the session is left as it was."""
     spark = SparkSession.getActiveSession()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions(spark)))
+    settings = query_settings(spark)
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:

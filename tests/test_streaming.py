@@ -98,3 +98,12 @@ def test_event_clock_stream_equals_batch_when_nothing_is_late(spark, tmp_path):
     got = spark.read.parquet(out)
     want = events.market_trends(spark, d)
     assert_same_rows(_rows(got.select(*want.columns)), _rows(want), "event clock")
+
+
+def test_jobs_leave_session_settings_unchanged(spark, tmp_path):
+    keys = ["spark.sql.streaming.multipleWatermarkPolicy", "spark.sql.shuffle.partitions",
+            "spark.sql.streaming.stateStore.providerClass"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    run = jobs.RunFolder(spark, str(tmp_path))
+    jobs.windowed(spark, table_path(folder("odd"), ESTATE_MESSAGES), run, "market_trends", close=False)
+    assert {k: spark.conf.get(k, None) for k in keys} == before
