@@ -117,7 +117,8 @@ def _exact_text(x: float, digits: int) -> str:
 @given(st.lists(st.one_of(
     st.floats(min_value=-1e7, max_value=1e7, allow_nan=False),
     st.integers(min_value=-10**6, max_value=10**6).map(lambda k: k / 1000 + 0.0005),
-    st.sampled_from([1.005, 0.125, 2.675, -0.125, 1.115, 0.0, 123456.785])), min_size=1, max_size=30))
+    st.sampled_from([1.005, 0.125, 2.675, -0.125, 1.115, 0.0, -0.0, -0.004, 123456.785])),
+    min_size=1, max_size=30))
 def test_fixed_text_rounds_exact_value_half_up(spark, xs):
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     got = [r.t for r in df.select(fixed_text(F.col("x"), 2).alias("t")).collect()]
