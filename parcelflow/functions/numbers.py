@@ -37,8 +37,8 @@ def fixed_text(x: Column, digits: int = 2) -> Column:
     whole = F.floor(q / unit).cast("string")
     frac = F.lpad((q % unit).cast("bigint").cast("string"), digits, "0")
     body = F.concat(whole, F.lit("."), frac) if digits else whole
-    # atan2(-0.0, -1) is -pi: negative zero keeps its sign, as the exact value's print does.
-    negative = (x < 0) | ((x == 0) & (F.atan2(x, F.lit(-1.0)) < 0))
+    # Negative zero keeps its sign, as the exact value's print does; its text is "-0.0".
+    negative = (x < 0) | ((x == 0) & x.cast("string").startswith("-"))
     return (F.when(x.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(x), F.lit("NaN"))
             .when(x == float("inf"), F.lit("Infinity"))
