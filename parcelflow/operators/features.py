@@ -53,8 +53,16 @@ def _spread(df: DataFrame, time_col: str, cutoffs: Instants, window_days: int |
 
 
 def _bucket(time: Column, boundaries: Sequence[dt.datetime]) -> Column:
-    """The first boundary at or after ``time`` (NULL when after the last one)."""
-    return F.array_min(F.filter(_instants(boundaries), lambda b: b >= time))
+    """The first boundary at or after ``time`` (NULL when after the last one).
+
+    A CASE chain over the sorted boundaries, so the per-row work on fact tables stays inside
+    generated code.
+    """
+    bounds = sorted(set(boundaries))
+    out = F.when(time <= ts_literal(bounds[0]), ts_literal(bounds[0]))
+    for b in bounds[1:]:
+        out = out.when(time <= ts_literal(b), ts_literal(b))
+    return out
 
 
 def population(listings: DataFrame, cutoffs: Instants) -> DataFrame:
