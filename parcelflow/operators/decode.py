@@ -228,41 +228,44 @@ def decode_market_events(raw: DataFrame, on_error: str = "quarantine",
 
 
 def judge_all(raw: DataFrame) -> DataFrame:
-    """Judge envelopes of all four event topics in one pass, each by its own schema.
+    """Judge envelopes of all four event topics, each by its own schema.
 
     Returns topic, partition, offset, key, value, arrival and reason (NULL when accepted);
-    envelopes of other topics are left out. One scan of the raw table serves all topics.
+    envelopes of other topics are left out. Each topic is judged by its own compact
+    projection over its own rows, and the results are stacked.
     """
-    reason = None
-    for topic, fields in TOPIC_FIELDS.items():
-        r, _ = _judgement(fields)
-        reason = (F.when(F.col("topic") == topic, r) if reason is None
-                  else reason.when(F.col("topic") == topic, r))
-    staged = _staged(raw.where(F.col("topic").isin(*TOPIC_FIELDS)), TOPIC_FIELDS.values())
-    return staged.select("topic", "partition", "offset", "key", "value",
-                         F.col("timestamp").alias(ARRIVAL), _opaque(reason.alias("reason")))
+    parts = [judge(raw.where(F.col("topic") == topic), fields)
+             .select("topic", "partition", "offset", "key", "value", ARRIVAL, "reason")
+             for topic, fields in TOPIC_FIELDS.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def judge_wide(raw: DataFrame) -> DataFrame:
-    """Decode all four event topics in one pass into one wide typed table.
+    """Decode all four event topics into one wide typed table.
 
-    Each typed column is filled for the topics that have it (NULL for the others); ``reason``
-    marks rejected messages, which keep their key and value for the quarantine, while
-    accepted rows drop the raw value.
+    Each topic is decoded by its own compact projection over its own rows (the topic filter
+    reaches the scan) and the four results are stacked; a typed column is NULL for topics
+    that do not have it. ``reason`` marks rejected messages, which keep their key and value
+    for the quarantine, while accepted rows drop the raw value.
     """
-    reason = None
-    typed: dict[str, Column] = {}
+    types: dict[str, str] = {}
+    for fields in TOPIC_FIELDS.values():
+        for f in fields:
+            types.setdefault(f.column, _SQL_TYPES[f.kind])
+    parts = []
     for topic, fields in TOPIC_FIELDS.items():
-        r, cols = _judgement(fields)
-        here = F.col("topic") == topic
-        reason = F.when(here, r) if reason is None else reason.when(here, r)
-        for f, c in zip(fields, cols):
-            typed[f.column] = F.when(here, c) if f.column not in typed else typed[f.column].when(here, c)
-    rejected = reason.isNotNull()
-    staged = _staged(raw.where(F.col("topic").isin(*TOPIC_FIELDS)), TOPIC_FIELDS.values())
-    return (staged
-            .select("topic", "partition", "offset", F.col("timestamp").alias(ARRIVAL),
-                    _opaque(reason.alias("reason"),
-                            F.when(rejected, F.col("key")).alias("key"),
-                            F.when(rejected, F.col("value")).alias("value"),
-                            *[c.alias(n) for n, c in typed.items()])))
+        judged = judge(raw.where(F.col("topic") == topic), fields)
+        rejected = F.col("reason").isNotNull()
+        own = {f.column for f in fields}
+        parts.append(judged.select(
+            "topic", "partition", "offset", ARRIVAL, "reason",
+            F.when(rejected, F.col("key")).alias("key"),
+            F.when(rejected, F.col("value")).alias("value"),
+            *[F.col(c) if c in own else F.lit(None).cast(t).alias(c) for c, t in types.items()]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
