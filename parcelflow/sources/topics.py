@@ -52,9 +52,14 @@ def read_envelopes(spark: SparkSession, path: str, topics: Sequence[str] | None
     which is even and needs no sort; a large table already has more splits than that and is
     left alone.
     """
-    df = _only(spark.read.schema(ENVELOPE).parquet(path), topics)
+    return spread(_only(spark.read.schema(ENVELOPE).parquet(path), topics), min_partitions)
+
+
+def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
+    """Spread envelopes over ``min_partitions`` tasks by a hash of (partition, offset) when
+    they come in fewer partitions (a batch DataFrame only); even, and needs no sort."""
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions, "partition", "offset")
+        return df.repartition(min_partitions, "partition", "offset")
     return df
 
 

@@ -19,7 +19,7 @@ from ..operators import messages as ms
 from ..operators import report as rp
 from ..session import use_utc
 from ..sources.topics import (CHANGE_TOPICS, ENVELOPE, EVENT_TOPICS, INTERACTION_TOPIC,
-                              LISTING_TOPIC, MARKET_EVENT_TOPIC, PRICE_CHANGE_TOPIC,
+                              LISTING_TOPIC, MARKET_EVENT_TOPIC, PRICE_CHANGE_TOPIC, spread,
                               stream_envelopes)
 from . import runner as rn
 
@@ -221,34 +221,38 @@ def user_change_log(spark: SparkSession, source: str, run: RunFolder) -> tuple[s
 
 # Typed landing of all event topics --------------------------------------------------------
 
-def _typed(batch: DataFrame, topic: str) -> DataFrame:
-    rows = dec.decode(batch.where(F.col("topic") == topic), dec.TOPIC_FIELDS[topic],
-                      keep_arrival=True).rows
-    return rows.withColumn("event_date", F.to_date(F.coalesce(F.col("timestamp"), F.col(dec.ARRIVAL))))
-
-
 def land_typed_events(spark: SparkSession, source: str, run: RunFolder) -> dict[str, str]:
     """Decode the four event topics into typed tables partitioned by event date, and put every
-    rejected message (topic, partition, offset, reason) into a quarantine table."""
+    rejected message (topic, partition, offset, reason) into a quarantine table.
+
+    Each micro-batch is decoded once into a wide typed frame, cached while its five outputs
+    are written; every output overwrites only the partitions of its own batch id, so a
+    replayed batch replaces its rows instead of adding them twice.
+    """
     use_utc(spark)
     env = stream_envelopes(spark, source, EVENT_TOPICS)
     paths = {t: run.out("typed_" + t.replace("-", "_")) for t in EVENT_TOPICS}
     quarantine = run.out("quarantine")
 
+    def overwrite_own_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions).parquet(path))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread(batch, spark.sparkContext.defaultParallelism)
+        decoded = dec.judge_wide(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
         try:
+            accepted = decoded.where(F.col("reason").isNull())
             for topic, path in paths.items():
-                (_typed(batch, topic).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("event_date", "batch_id").parquet(path))
-            (dec.judge_all(batch).where(F.col("reason").isNotNull())
-             .select("topic", "partition", "offset", "key", "value", dec.ARRIVAL, "reason",
-                     F.lit(batch_id).cast("bigint").alias("batch_id"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(quarantine))
+                cols = dec.typed_columns(dec.TOPIC_FIELDS[topic]) + [dec.ARRIVAL, "batch_id"]
+                rows = accepted.where(F.col("topic") == topic).select(*cols).withColumn(
+                    "event_date", F.to_date(F.coalesce(F.col("timestamp"), F.col(dec.ARRIVAL))))
+                overwrite_own_batch(rows, path, ["event_date", "batch_id"])
+            rejected = decoded.where(F.col("reason").isNotNull()).select(
+                "topic", "partition", "offset", "key", "value", dec.ARRIVAL, "reason", "batch_id")
+            overwrite_own_batch(rejected, quarantine, ["batch_id"])
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     rn.run_until_caught_up(env.writeStream.foreachBatch(write)
                            .option("checkpointLocation", run.checkpoint("typed_events")))
