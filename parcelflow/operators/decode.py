@@ -228,19 +228,20 @@ def decode_market_events(raw: DataFrame, on_error: str = "quarantine",
 
 
 def judge_all(raw: DataFrame) -> DataFrame:
-    """Judge envelopes of all four event topics, each by its own schema.
+    """Judge envelopes of all four event topics in one pass, each by its own schema.
 
     Returns topic, partition, offset, key, value, arrival and reason (NULL when accepted);
-    envelopes of other topics are left out. Each topic is judged by its own compact
-    projection over its own rows, and the results are stacked.
+    envelopes of other topics are left out. Only the reason is computed, so one projection
+    choosing the schema by topic serves all topics in a single scan.
     """
-    parts = [judge(raw.where(F.col("topic") == topic), fields)
-             .select("topic", "partition", "offset", "key", "value", ARRIVAL, "reason")
-             for topic, fields in TOPIC_FIELDS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    reason = None
+    for topic, fields in TOPIC_FIELDS.items():
+        r, _ = _judgement(fields)
+        reason = (F.when(F.col("topic") == topic, r) if reason is None
+                  else reason.when(F.col("topic") == topic, r))
+    staged = _staged(raw.where(F.col("topic").isin(*TOPIC_FIELDS)), TOPIC_FIELDS.values())
+    return staged.select("topic", "partition", "offset", "key", "value",
+                         F.col("timestamp").alias(ARRIVAL), _opaque(reason.alias("reason")))
 
 
 def judge_wide(raw: DataFrame) -> DataFrame:
