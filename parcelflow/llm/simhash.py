@@ -17,6 +17,8 @@ SEED = 42
 MAX_BITS = 4
 # Low bit and width of the three segments of a fingerprint.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
+# Two out of three pieces of a segment.
+PIECES = (0x3FFF, 0x3FFF80, 0x3FFFFF ^ 0x3F80)
 # Fingerprints of one key that are compared at once.
 BLOCK = 4096
 
@@ -53,9 +55,9 @@ def search_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of 64-bit fingerprints, as ``(position, key)``, such that fingerprints up to four bits
     apart share a key.
 
-    Either one of the three segments agrees exactly, or the four errors fall as 2, 1 and 1. Then
-    the first or the second segment has a single error, which the codewords near it absorb, and
-    one of four pieces of the remaining bits, which hold three errors, agrees exactly.
+    Either one of the three segments agrees exactly, or the four errors fall as 2, 1 and 1. Then two
+    of the segments have a single error each: in one, the codewords near it absorb the error, and of
+    the other, cut into three pieces, two pieces agree exactly.
     """
     parts = [(prints >> np.uint64(low) & np.uint64((1 << width) - 1)).astype(np.int64) for low, width in SEGMENTS]
     at = np.arange(len(prints))
@@ -63,16 +65,14 @@ def search_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for s, part in enumerate(parts):
         rows.append(at)
         keys.append(part << 5 | s)
-    for s in (0, 1):
-        near = nearby_codewords(parts[s])
+        near = nearby_codewords(part)
         alone = near[:, 0] == near[:, 1]
-        rest = parts[1 - s] << SEGMENTS[2][1] | parts[2]
-        for piece in range(4):
-            exact = rest >> (11 * piece) & 0x7FF
+        other = parts[(s + 1) % 3]
+        for piece, mask in enumerate(PIECES):
             for i in range(near.shape[1]):
                 chosen = at[~alone] if i else at
                 rows.append(chosen)
-                keys.append((exact[chosen] << 12 | near[chosen, i]) << 5 | (8 + 4 * s + piece))
+                keys.append(((other[chosen] & mask) << 12 | near[chosen, i]) << 5 | (8 + 3 * s + piece))
     return np.concatenate(rows), np.concatenate(keys)
 
 
