@@ -18,10 +18,10 @@ SAMPLE_ROWS = 12_000
 SAMPLE_CHARS = 20_000
 WINDOW = 128
 LEVEL = 7
-ORDINARY_BYTES = 7000
-# A word part belongs to toxic text if this share of toxic documents has it, and ordinary
-# documents have it at most a twentieth as often.
-SHARE, EXCESS = 0.015, 20
+ORDINARY_BYTES = 30_000
+# A word part is typical of toxic text if it occurs in this many different contexts per toxic
+# document, and at most a twentieth as many per ordinary one.
+SHARE, EXCESS = 0.03, 20
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 
@@ -67,19 +67,27 @@ def gains(text: str | None, pair: list[zstandard.ZstdCompressor]) -> np.ndarray:
                      (saved >= 8).mean(), np.log1p((saved >= 5).sum()), np.log1p((saved >= 8).sum())])
 
 
-def _parts(text: str) -> set[bytes]:
-    """Words of a text with the space around them, and their beginnings of six bytes or more."""
-    return {part for w in set(WORD.findall(text.lower().encode()))
-            for word in [b" " + w + b" "] for part in [word, *(word[:n] for n in range(6, len(word)))]}
+def _contexts(texts: list[str], among: set[bytes] | None = None) -> Counter[bytes]:
+    """In how many contexts, told apart by the word before, each part of a word occurs. Parts are the
+    word with the spaces around it and its beginnings of six bytes or more. Copies of one text give
+    one context, however many there are."""
+    pairs = set()
+    for text in texts:
+        words = WORD.findall(text.lower().encode())
+        pairs.update(zip([b"", *words], words))
+    found = Counter()
+    for _, w in pairs:
+        word = b" " + w + b" "
+        found.update(p for p in (word, *(word[:n] for n in range(6, len(word)))) if among is None or p in among)
+    return found
 
 
 def _toxic_parts(toxic: list[str], ordinary: list[str]) -> list[bytes]:
     """Word parts typical of toxic texts, rarest first. Of parts that begin alike, the longest that
     is nearly as frequent stays, so a whole word is kept but endings of an inflected one are not."""
-    least = max(2.0, SHARE * len(toxic))
-    seen = Counter(p for t in toxic for p in _parts(t))
-    seen = {p: n for p, n in seen.items() if n >= least}
-    usual = Counter(p for t in ordinary for p in _parts(t) & seen.keys())
+    least = max(5.0, SHARE * len(toxic))
+    seen = {p: n for p, n in _contexts(toxic).items() if n >= least}
+    usual = _contexts(ordinary, set(seen))
     typical = {p for p, n in seen.items() if n * len(ordinary) > EXCESS * (usual[p] + 0.5) * len(toxic)}
     best = {p for p in typical
             if not any(len(q) > len(p) and q.startswith(p) and seen[q] >= 0.8 * seen[p] for q in typical)}
@@ -106,7 +114,7 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     toxic, ordinary = ([t for t, y in even if y == label] for label in (1, 0))
     samples = [w for t in ordinary for w in windows(t)][:30_000]
     try:
-        common = zstandard.train_dictionary(8192, samples, k=64, d=8).as_bytes()
+        common = zstandard.train_dictionary(32_768, samples, k=64, d=8).as_bytes()
     except zstandard.ZstdError:  # too few or too uniform samples: take the texts themselves
         common = b"".join(samples) or b" " * 8
     common = common[-ORDINARY_BYTES:].rjust(8)
