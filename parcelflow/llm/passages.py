@@ -12,7 +12,7 @@ from .suffixes import leading_words, share_prefix, suffix_array
 
 LENGTH = 50
 # Bytes per hash; a passage is filed under the smallest hash in it.
-GRAM = 12
+GRAM = 20
 # Bytes of text whose suffixes are sorted at once.
 BLOCK = 1_500_000
 # Snippets whose ranges are worked out at once.
@@ -109,6 +109,9 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         distinct = list(known)
         runs = {}
         for text, owner in zip(distinct, first_owners(distinct, np.fromiter(known.values(), np.int64, len(known)), length)):
+            if owner.min() == owner.max():
+                runs[text] = [(int(owner[0]), 0, len(text))]
+                continue
             cut = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
             runs[text] = list(zip(owner[cut].tolist(), cut.tolist(), (np.append(cut[1:], len(owner)) - 1 + length).tolist()))
         found = [(order, tag, start + a << 32 | start + b) for order, tag, start, text in rows
@@ -154,6 +157,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "kept", "n_removed", "n_spans"])
 
 
+def _later_copies(source: DataFrame, length: int) -> DataFrame:
+    """Documents whose whole text also belongs to a smaller order, as ``(order, tag, range)`` with the
+    range of the whole text. Texts are compared by two hashes and their size."""
+    marks = source.select("order", F.xxhash64("text").alias("tag"), F.hash("text").alias("check"),
+                          F.octet_length("text").cast("long").alias("range")).where(F.col("range") >= length)
+    first = marks.groupBy("tag", "check", "range").agg(F.min("order").alias("low"))
+    return marks.join(first, ["tag", "check", "range"]).where("order > low").select("order", "tag", "range")
+
+
 def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                               length: int = LENGTH) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts in a document with
@@ -164,22 +176,28 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
     they came in. Null texts are empty; rows without a key come after all others and, like rows that
     share a key, don't count as repeats of each other.
 
-    Every string is filed under its smallest hash. Files seen in one document only are dropped.
+    Copies of whole texts are found first and take no part in the rest. Every other string is filed
+    under its smallest hash. Files seen in one document only are dropped.
     Those left are sorted by suffix, where equal strings are neighbours.
     """
-    # Both joins below read exactly these columns, so Spark shuffles the texts only once.
+    # All joins of the texts below read exactly these columns, so Spark shuffles them only once.
     source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("order"),
                          F.col(text).cast("binary").alias("text"))
     kind = dict(docs.dtypes)[key]
+    copies = _later_copies(source, length)
+    copied = copies.groupBy("order").agg(F.collect_set("tag").alias("copied"))
+    fresh = (source.join(copied, "order", "left")
+             .where(~F.coalesce(F.array_contains("copied", F.xxhash64("text")), F.lit(False))).select("order", "text"))
     everyone = Window.partitionBy("file")
-    shared = (source.select("order", "text").mapInArrow(lambda b: _files(b, length), "file long, order long")
+    shared = (fresh.mapInArrow(lambda b: _files(b, length), "file long, order long")
               .select("file", "order", F.min("order").over(everyone).alias("low"), F.max("order").over(everyone).alias("high"))
-              .where("low < high").groupBy("order").agg(F.collect_list("file").alias("files")))
-    snippets = (source.join(shared, "order").select("order", F.xxhash64("text").alias("tag"), "text", "files")
+              .where("low < high").select("order", "file").repartition("order")
+              .groupBy("order").agg(F.collect_list("file").alias("files")))
+    snippets = (fresh.join(shared, "order").select("order", F.xxhash64("text").alias("tag"), "text", "files")
                 .mapInArrow(lambda b: _snippets(b, length), "file long, order long, tag long, start int, text binary")
                 .repartition("file").sortWithinPartitions("file", "order"))
     ranges = (snippets.mapInArrow(lambda b: _repeats(b, length), "order long, tag long, range long")
-              .repartition("order").groupBy("order", "tag").agg(F.collect_list("range").alias("ranges"))
+              .union(copies).repartition("order").groupBy("order", "tag").agg(F.collect_list("range").alias("ranges"))
               .groupBy("order").agg(F.map_from_entries(F.collect_list(F.struct("tag", "ranges"))).alias("by_text")))
     return (source.join(ranges, "order", "left")
             .select(F.nullif("order", F.lit(LAST)).cast(kind).alias("id"), "text",
