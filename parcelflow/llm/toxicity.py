@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -71,14 +72,15 @@ def _contexts(texts: list[str], among: set[bytes] | None = None) -> Counter[byte
     """In how many contexts, told apart by the word before, each part of a word occurs. Parts are the
     word with the spaces around it and its beginnings of six bytes or more. Copies of one text give
     one context, however many there are."""
-    pairs = set()
+    seen, found = set(), Counter()
     for text in texts:
         words = WORD.findall(text.lower().encode())
-        pairs.update(zip([b"", *words], words))
-    found = Counter()
-    for _, w in pairs:
-        word = b" " + w + b" "
-        found.update(p for p in (word, *(word[:n] for n in range(6, len(word)))) if among is None or p in among)
+        for before, w in zip([b"", *words], words):
+            word = b" " + w + b" "
+            parts = [p for p in (word, *(word[:n] for n in range(6, len(word)))) if among is None or p in among]
+            if parts and (before, w) not in seen:
+                seen.add((before, w))
+                found.update(parts)
     return found
 
 
@@ -112,7 +114,7 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     """
     even = list(zip(texts, labels))[::2]
     toxic, ordinary = ([t for t, y in even if y == label] for label in (1, 0))
-    samples = [w for t in ordinary for w in windows(t)][:30_000]
+    samples = list(islice((w for t in ordinary for w in windows(t)), 30_000))
     try:
         common = zstandard.train_dictionary(32_768, samples, k=64, d=8).as_bytes()
     except zstandard.ZstdError:  # too few or too uniform samples: take the texts themselves
