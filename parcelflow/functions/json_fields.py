@@ -29,9 +29,20 @@ ISO_LOCAL_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.
 ISO_LOCAL_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 
+# Follows each value while it is parsed; no message holds it.
+_END = "end of message 5d1c7a"
+
+
 def parse(value: Column) -> Column:
-    """Strictly parse JSON text into a variant; NULL when the text is not valid JSON."""
-    return F.try_parse_json(value)
+    """Strictly parse JSON text into a variant; NULL when the text is not one valid JSON value.
+
+    The parser ignores what follows the first value, so the text is parsed as the first of two
+    array elements: anything after the value then breaks the array or moves the second element.
+    The lambda keeps the parse from being repeated for each check.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+    return F.get(F.transform(F.array(pair), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant"))), F.lit(0))
 
 
 def as_object(parsed: Column) -> Column:
@@ -83,7 +94,12 @@ def convert(raw: Column, kind: str, t: Column | None = None) -> tuple[Column, Co
     elif kind == "double":
         val = _number_of(raw, t)
     elif kind in ("int", "long"):
-        val = _number_of(raw, t).try_cast("int" if kind == "int" else "bigint")
+        s = _text_of(raw)
+        # Whole numbers are read as such: a double would change those beyond 2^53.
+        whole = (F.when(t.isin(*_INTEGRAL_TYPES), F.try_variant_get(raw, "$", "bigint"))
+                 .when((t == "STRING") & s.rlike(r"^\s*[-+]?[0-9]+\s*$"), s.try_cast("bigint"))
+                 .otherwise(_number_of(raw, t).try_cast("bigint")))
+        val = whole.try_cast("int") if kind == "int" else whole
     elif kind == "timestamp":
         s = _text_of(raw)
         val = F.when((t == "STRING") & s.rlike(ISO_LOCAL_DATETIME),

@@ -37,6 +37,9 @@ def fixed_text(x: Column, digits: int = 2) -> Column:
     whole = F.floor(q / unit).cast("string")
     frac = F.lpad((q % unit).cast("bigint").cast("string"), digits, "0")
     body = F.concat(whole, F.lit("."), frac) if digits else whole
+    # From 2^53 on, doubles are whole numbers and scaling them would lose digits.
+    large = F.abs(x).try_cast("decimal(38,0)").cast("string")
+    body = F.when(F.abs(x) >= float(1 << 53), F.concat(large, F.lit("." + "0" * digits if digits else ""))).otherwise(body)
     # Negative zero keeps its sign, as the exact value's print does; its text is "-0.0".
     negative = (x < 0) | ((x == 0) & x.cast("string").startswith("-"))
     return (F.when(x.isNull(), F.lit(None).cast("string"))
@@ -52,8 +55,9 @@ def half_up_decimal(x: Column, precision: int, scale: int) -> Column:
 
     NULL when the value is NULL, not finite, or does not fit the type.
     """
-    q = _scaled_half_up(x, scale).try_cast("decimal(38,0)")
-    magnitude = (q / F.lit(10 ** scale).cast("decimal(38,0)"))
+    # Narrow types on both sides leave the quotient room for all ``scale`` decimals.
+    q = _scaled_half_up(x, scale).try_cast(f"decimal({precision},0)")
+    magnitude = q / F.lit(10 ** scale).cast(f"decimal({scale + 1},0)")
     signed = F.when(x < 0, -magnitude).otherwise(magnitude)
     finite = ~F.isnan(x) & (F.abs(x) != float("inf"))
     return F.when(finite, signed.try_cast(f"decimal({precision},{scale})"))

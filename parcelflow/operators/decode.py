@@ -163,11 +163,11 @@ def judge(raw: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
     return _staged(raw, [fields]).select(
         "topic", "key", "value", "partition", "offset",
         F.col("timestamp").alias(ARRIVAL),
-        _opaque(reason.alias("reason"), *[c.alias(f.column) for f, c in zip(fields, typed)]),
+        opaque(reason.alias("reason"), *[c.alias(f.column) for f, c in zip(fields, typed)]),
     )
 
 
-def _opaque(*columns: Column) -> Column:
+def opaque(*columns: Column) -> Column:
     """Emit ``columns`` through a one-row generator.
 
     Filters on the judgement (``reason IS NULL``) would otherwise be pushed below the
@@ -241,7 +241,7 @@ def judge_all(raw: DataFrame) -> DataFrame:
                   else reason.when(F.col("topic") == topic, r))
     staged = _staged(raw.where(F.col("topic").isin(*TOPIC_FIELDS)), TOPIC_FIELDS.values())
     return staged.select("topic", "partition", "offset", "key", "value",
-                         F.col("timestamp").alias(ARRIVAL), _opaque(reason.alias("reason")))
+                         F.col("timestamp").alias(ARRIVAL), opaque(reason.alias("reason")))
 
 
 def judge_wide(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from .sequences import previous_row
 
 
 def normalized(c: str) -> Column:
-    return F.lower(F.trim(F.col(c)))
+    return F.lower(F.btrim(F.col(c), F.lit(" \t\n\x0b\f\r")))
 
 
 def _count_type(kind: str) -> Column:

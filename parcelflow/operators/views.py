@@ -147,7 +147,7 @@ def reprice_listings(adjustments: DataFrame, listings: DataFrame) -> DataFrame:
     rounded half-up to cents. The percentage is taken as the decimal it prints as; changes do
     not chain.
     """
-    pct = F.col("change_percentage").try_cast("decimal(20,10)")
+    pct = F.col("change_percentage").try_cast("decimal(25,15)")
     lst = listing_per_property(listings, "price").select("property_id", F.col("price").alias("old_price"))
     old = F.col("old_price")
     exact_new = old + old * pct / F.lit(100).cast("decimal(3,0)")
@@ -157,7 +157,7 @@ def reprice_listings(adjustments: DataFrame, listings: DataFrame) -> DataFrame:
             .select("property_id", "old_price",
                     round_decimal(exact_new, 12, 2).alias("new_price"),
                     round_decimal(exact_new - old, 12, 2).alias("change_amount"),
-                    (pct * 1).cast("double").alias("change_percentage"),
+                    F.col("change_percentage").cast("double").alias("change_percentage"),
                     "change_reason", "timestamp"))
 
 

@@ -117,7 +117,8 @@ def property_features_daily(spark: SparkSession, folder: str,
              .withColumn("feature_date", F.to_date("as_of")).drop("as_of"))
     path = target or run_dir(spark, "property-features-daily")
     sinks.replace_partitions(table, path, ["feature_date"])
-    return spark.read.parquet(path).select(*ft.PROPERTY_FEATURE_COLUMNS)
+    return (spark.read.parquet(path).where(F.col("feature_date").between(F.lit(first), F.lit(last)))
+            .select(*ft.PROPERTY_FEATURE_COLUMNS))
 
 
 def neighborhood_median_price_approx(spark: SparkSession, folder: str,
