@@ -25,3 +25,23 @@ def iso_instant(ts: Column) -> Column:
             .when(frac % 1000 == 0,
                   F.concat(base, F.lit("."), F.lpad((frac / 1000).cast("bigint").cast("string"), 3, "0"), F.lit("Z")))
             .otherwise(F.concat(base, F.lit("."), F.lpad(frac.cast("string"), 6, "0"), F.lit("Z"))))
+
+
+# Lead character of an escaped line break, and what each escape stands for.
+_ESCAPE = "\u241b"
+_BREAKS = {"n": "\n", "r": "\r"}
+
+
+def one_line(text: Column) -> Column:
+    """Text with its line breaks escaped; ``from_one_line`` restores it exactly."""
+    text = F.replace(text, F.lit(_ESCAPE), F.lit(_ESCAPE + "e"))
+    for letter, mark in _BREAKS.items():
+        text = F.replace(text, F.lit(mark), F.lit(_ESCAPE + letter))
+    return text
+
+
+def from_one_line(text: Column) -> Column:
+    """The text that ``one_line`` escaped."""
+    for letter, mark in _BREAKS.items():
+        text = F.replace(text, F.lit(_ESCAPE + letter), F.lit(mark))
+    return F.replace(text, F.lit(_ESCAPE + "e"), F.lit(_ESCAPE))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cdc
-from ..session import use_utc
+from ..session import run_dir, use_utc
+from ..sources.sinks import append_table, commit_version, read_current
 from ..sources.tables import CHANGE_MESSAGES, SNAPSHOTS, read_table, table_path
 from ..sources.topics import CHANGE_TOPICS, read_envelopes
 
@@ -53,16 +54,21 @@ def product_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_log(spark: SparkSession, folder: str) -> DataFrame:
-    """User, order and product audit records in one log (duplicates kept)."""
+    """User, order and product audit records appended to one stored log (duplicates kept)."""
     raw = change_messages(spark, folder)
-    return (cdc.audit_users(cdc.typed_users(raw).rows)
-            .unionByName(cdc.audit_orders(cdc.typed_orders(raw).rows))
-            .unionByName(cdc.audit_products(cdc.typed_products(raw).rows)))
+    path = run_dir(spark, "audit-log")
+    records = (cdc.audit_users(cdc.typed_users(raw).rows)
+               .unionByName(cdc.audit_orders(cdc.typed_orders(raw).rows))
+               .unionByName(cdc.audit_products(cdc.typed_products(raw).rows)))
+    append_table(records, path)
+    return spark.read.schema(records.schema).parquet(path)
 
 
 def current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The current row image of every user, order and product."""
-    return cdc.current_state(change_messages(spark, folder))
+    """The current row image of every user, order and product, stored as a new table version."""
+    base = run_dir(spark, "current-state")
+    commit_version(cdc.current_state(change_messages(spark, folder)), base)
+    return read_current(spark, base)
 
 
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:

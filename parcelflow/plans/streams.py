@@ -7,13 +7,27 @@ sinks hold.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import report as rp
+from ..operators.decode import ARRIVAL
 from ..session import run_dir, use_utc
 from ..sources.tables import CHANGE_MESSAGES, ESTATE_MESSAGES, table_path
-from ..sources.topics import INTERACTION_TOPIC, MARKET_EVENT_TOPIC, PRICE_CHANGE_TOPIC
+from ..sources.topics import (EVENT_TOPICS, INTERACTION_TOPIC, MARKET_EVENT_TOPIC, PRICE_CHANGE_TOPIC,
+                              read_envelopes)
 from ..streaming import jobs
+from . import events
+
+
+# How long windows wait for late arrivals. A stored topic is read in one batch, so nothing is late.
+DELAY = "2 minutes"
+LANDED = "key string, value string, partition int, offset bigint, timestamp timestamp"
+EVENT_LOG = ("table_name string, operation string, record_id string, data string, "
+             "timestamp_ms bigint, processing_time timestamp")
+USER_LOG = ("id bigint, name string, email string, created_at string, updated_at string, "
+            "operation string, ts_ms bigint")
 
 
 def _run(spark: SparkSession, label: str) -> jobs.RunFolder:
@@ -23,8 +37,9 @@ def _run(spark: SparkSession, label: str) -> jobs.RunFolder:
 
 def _windowed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     run = _run(spark, name.replace("_", "-") + "-stream")
-    path = jobs.windowed(spark, table_path(folder, ESTATE_MESSAGES), run, name)
-    return spark.read.parquet(path)
+    source = table_path(folder, ESTATE_MESSAGES)
+    path = jobs.windowed(spark, source, run, name, DELAY, close=True)
+    return jobs.stored(spark, path, jobs.on_arrival(read_envelopes(spark, source), name).schema)
 
 
 def neighborhood_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +65,8 @@ def market_trends_stream(spark: SparkSession, folder: str) -> DataFrame:
 def price_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Price alerts appended continuously from the price-change topic."""
     run = _run(spark, "price-alerts-stream")
-    return spark.read.parquet(jobs.price_alerts(spark, table_path(folder, ESTATE_MESSAGES), run))
+    path = jobs.price_alerts(spark, table_path(folder, ESTATE_MESSAGES), run)
+    return jobs.stored(spark, path, events.price_alerts(spark, folder).schema)
 
 
 def listing_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +79,7 @@ def listing_archive(spark: SparkSession, folder: str) -> DataFrame:
 def _landing(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     run = _run(spark, topic + "-landing")
     kept, _ = jobs.landing(spark, table_path(folder, ESTATE_MESSAGES), run, topic)
-    return spark.read.parquet(kept).drop("batch_id")
+    return jobs.stored(spark, kept, LANDED)
 
 
 def market_event_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,43 +100,43 @@ def interaction_landing(spark: SparkSession, folder: str) -> DataFrame:
 def change_event_log(spark: SparkSession, folder: str) -> DataFrame:
     """All change topics streamed into one generic change-event table."""
     run = _run(spark, "change-event-log")
-    path = jobs.change_event_log(spark, table_path(folder, CHANGE_MESSAGES), run)
-    return spark.read.parquet(path).drop("batch_id")
+    table = "change_event_log_" + run.base[-32:]
+    path = jobs.change_event_log(spark, table_path(folder, CHANGE_MESSAGES), run, table)
+    spark.sql(f"DROP TABLE {table}")  # the catalog entry of this replay; its files stay
+    return jobs.stored(spark, path, EVENT_LOG)
 
 
 def user_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every user change appended once to the user log."""
     run = _run(spark, "user-change-log")
     log, _ = jobs.user_change_log(spark, table_path(folder, CHANGE_MESSAGES), run)
-    return spark.read.parquet(log).drop("batch_id")
+    return jobs.stored(spark, log, USER_LOG)
 
 
 def land_typed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Land the four event topics as typed tables with a quarantine; report per topic the
     input rows, accepted rows (in its typed table) and rejected rows (in the quarantine)."""
     run = _run(spark, "typed-events")
-    paths = jobs.land_typed_events(spark, table_path(folder, ESTATE_MESSAGES), run)
-    quarantine = spark.read.parquet(paths.pop("quarantine"))
-    accepted = None
+    source = table_path(folder, ESTATE_MESSAGES)
+    paths = jobs.land_typed_events(spark, source, run)
+    # Each count comes from its own place, so a lost row shows.
+    parts = [read_envelopes(spark, source, EVENT_TOPICS).select("topic", F.lit("input").alias("place")),
+             jobs.stored(spark, paths.pop("quarantine"), "topic string").select("topic", F.lit("rejected").alias("place"))]
     for topic, path in paths.items():
-        part = spark.read.parquet(path).select(F.lit(topic).alias("topic"))
-        accepted = part if accepted is None else accepted.unionByName(part)
-    acc = accepted.groupBy("topic").agg(F.count(F.lit(1)).alias("accepted"))
-    rej = quarantine.groupBy("topic").agg(F.count(F.lit(1)).alias("rejected"))
-    counts = acc.join(rej, "topic", "full_outer").select(
-        "topic", F.coalesce("accepted", F.lit(0)).alias("accepted"),
-        F.coalesce("rejected", F.lit(0)).alias("rejected"))
-    return counts.select("topic", (F.col("accepted") + F.col("rejected")).alias("input_rows"),
-                         "accepted", "rejected")
+        parts.append(jobs.stored(spark, path, f"{ARRIVAL} timestamp")
+                     .select(F.lit(topic).alias("topic"), F.lit("accepted").alias("place")))
+    return reduce(DataFrame.unionByName, parts).groupBy("topic").agg(
+        *[F.count_if(F.col("place") == place).alias(name) for place, name in
+          (("input", "input_rows"), ("accepted", "accepted"), ("rejected", "rejected"))])
 
 
 def analytics_app(spark: SparkSession, folder: str) -> DataFrame:
     """The streaming application's five outputs as labelled console lines."""
     run = _run(spark, "analytics-app")
-    paths = jobs.analytics_app(spark, table_path(folder, ESTATE_MESSAGES), run)
+    paths = jobs.analytics_app(spark, table_path(folder, ESTATE_MESSAGES), run, DELAY, close=True)
     out = None
     for path in paths.values():
-        part = spark.read.parquet(path)
+        part = jobs.stored(spark, path, "label string, line string")
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -9,6 +9,8 @@ mix, and a failed write leaves no visible trace.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -85,9 +87,8 @@ def stream_to_table(df: DataFrame, table: str, checkpoint: str, fmt: str = "parq
             .option("checkpointLocation", checkpoint).toTable(table))
 
 
-def console_feed(lines: DataFrame, checkpoint: str, truncate: bool = False):
-    """Print a streaming feed of ``(label, line)`` rows to the driver's console, one line per
-    record, with a checkpoint so a restarted feed resumes where it stopped."""
-    return (lines.select("line").writeStream.format("console")
-            .option("truncate", str(truncate).lower()).option("numRows", 1_000_000)
+def console_feed(lines: DataFrame, checkpoint: str, show: Callable[[str], None] = print):
+    """Print every line of a streaming feed of ``(label, line)`` rows. Each executor prints its own
+    rows to its console, so the feed has no size limit; a restarted feed resumes where it stopped."""
+    return (lines.select("line").writeStream.foreach(lambda row: show(row.line))
             .option("checkpointLocation", checkpoint).outputMode("append"))

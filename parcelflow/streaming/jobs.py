@@ -3,15 +3,17 @@
 Every job takes its input location and a run folder (checkpoints, outputs and the control
 folder live there), runs until it has caught up with the input and returns the paths it
 wrote. Re-running a job on the same run folder resumes from its checkpoint: it neither loses
-nor repeats rows or windows.
+nor repeats rows or windows. Windowed jobs take the delay that they wait for late arrivals. A row
+that comes later still, or after the windows were closed, fails the job, and the run folder
+refuses further windowed runs, since its windows are no longer complete.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
+from ..functions.text import from_one_line, one_line
 from ..operators import analytics as an
 from ..operators import cdc
 from ..operators import decode as dec
@@ -23,8 +25,6 @@ from ..sources.topics import (CHANGE_TOPICS, ENVELOPE, EVENT_TOPICS, INTERACTION
                               stream_envelopes)
 from . import runner as rn
 
-DEFAULT_DELAY = "2 minutes"
-
 
 class RunFolder:
     """Paths of one streaming job: ``<base>/out/<name>``, ``<base>/checkpoints/<name>`` and the
@@ -36,6 +36,17 @@ class RunFolder:
         if not _exists(spark, self.control):
             spark.createDataFrame([], ENVELOPE).write.mode("ignore").parquet(self.control)
 
+    def run_windowed(self, writers: list) -> None:
+        """Run windowed queries until caught up; once rows came too late, refuse to go on."""
+        incomplete = f"{self.base}/incomplete"
+        if _exists(self.spark, incomplete):
+            raise rn.LateRowsError(f"{self.base} has missed late rows; replay its input into a new run folder")
+        try:
+            rn.run_all_until_caught_up(writers)
+        except rn.LateRowsError:
+            self.spark.createDataFrame([], ENVELOPE).write.mode("ignore").parquet(incomplete)
+            raise
+
     def out(self, name: str) -> str:
         return f"{self.base}/out/{name}"
 
@@ -49,6 +60,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The rows of ``schema`` that a job stored at ``path``; none when it had nothing to write."""
+    empty = spark.createDataFrame([], schema)
+    if not _exists(spark, path):
+        return empty
+    return spark.read.schema(schema).parquet(path).select(*empty.columns)
+
+
 # Windowed analytics ----------------------------------------------------------------------
 
 def _stats(rows: DataFrame, time: Column) -> DataFrame:
@@ -84,15 +103,15 @@ def on_arrival(env: DataFrame, name: str) -> DataFrame:
 
 
 def windowed(spark: SparkSession, source: str, run: RunFolder, name: str,
-             delay: str = DEFAULT_DELAY, close: bool = True, clock: str = "arrival") -> str:
+             delay: str, close: bool = False, clock: str = "arrival") -> str:
     """Run one windowed aggregate into an exactly-once file sink.
 
-    ``clock`` is ``arrival`` (the envelope time; nothing is late while partitions are read in
-    step) or ``event`` (the time in the message, or the arrival time when it has none; rows
-    later than the watermark delay are dropped and counted in the query progress). Each
-    window and key is emitted once, when the watermark passes the window end. With ``close``
-    the end of the bounded input is marked afterwards and the query is resumed from its
-    checkpoint, which flushes the windows still open.
+    ``clock`` is ``arrival`` (the envelope time) or ``event`` (the time in the message, or the
+    arrival time when it has none). Each window and key is emitted once, when the watermark
+    passes the window end. ``delay`` is how far the watermark stays behind the newest row: choose
+    it longer than rows of one run can be behind those of earlier runs, since a row behind the
+    watermark fails the job. ``close`` ends a bounded input: the windows still open are flushed,
+    and the run folder takes no more rows.
     """
     use_utc(spark)
     topic, aggregate = WINDOWED[name]
@@ -109,10 +128,10 @@ def windowed(spark: SparkSession, source: str, run: RunFolder, name: str,
         result = aggregate(marked.where(F.col("partition").isNotNull()), F.col(EVENT_TIME))
     else:
         raise ValueError("clock must be 'arrival' or 'event'")
-    rn.run_until_caught_up(rn.file_sink(result, run.out(name), run.checkpoint(name)))
+    run.run_windowed([rn.file_sink(result, run.out(name), run.checkpoint(name))])
     if close:
         rn.close_windows(spark, run.control)
-        rn.run_until_caught_up(rn.file_sink(result, run.out(name), run.checkpoint(name)))
+        run.run_windowed([rn.file_sink(result, run.out(name), run.checkpoint(name))])
     return run.out(name)
 
 
@@ -134,11 +153,12 @@ WINDOW_FOLDER_FORMAT = "yyyyMMdd'T'HHmmss'Z'"
 def listing_archive(spark: SparkSession, source: str, run: RunFolder,
                     size: str = "30 seconds") -> str:
     """Archive every raw listing message as a text line, one folder of ``.txt`` files per
-    arrival window (``window=<start>``); values are not parsed, so bad messages are kept."""
+    arrival window (``window=<start>``); values are not parsed, so bad messages are kept. Line
+    breaks inside a message are escaped, so that each message is one line."""
     use_utc(spark)
     env = stream_envelopes(spark, source, [LISTING_TOPIC])
     lines = ms.archive_lines(env, size).select(
-        F.date_format("window_start", WINDOW_FOLDER_FORMAT).alias("window"), F.col("line").alias("value"))
+        F.date_format("window_start", WINDOW_FOLDER_FORMAT).alias("window"), one_line(F.col("line")).alias("value"))
     rn.run_until_caught_up(rn.file_sink(lines, run.out("listing_archive"),
                                         run.checkpoint("listing_archive"), fmt="text",
                                         partition_by=["window"]))
@@ -151,7 +171,7 @@ def read_archive(spark: SparkSession, path: str, size_seconds: int = 30) -> Data
     start = F.to_timestamp(F.col("window").cast("string"), WINDOW_FOLDER_FORMAT)
     return df.select(start.alias("window_start"),
                      (start + F.expr(f"INTERVAL {size_seconds} SECONDS")).alias("window_end"),
-                     F.col("value").alias("line"))
+                     from_one_line(F.col("value")).alias("line"))
 
 
 def landing(spark: SparkSession, source: str, run: RunFolder, topic: str) -> tuple[str, str]:
@@ -177,8 +197,8 @@ EVENT_LOG_COLUMNS = ("table_name STRING, operation STRING, record_id STRING, dat
                      "timestamp_ms BIGINT, processing_time TIMESTAMP, batch_id BIGINT")
 
 
-def change_event_log(spark: SparkSession, source: str, run: RunFolder) -> str:
-    """Stream all change topics, from the earliest offset, into one change-event table.
+def change_event_log(spark: SparkSession, source: str, run: RunFolder, table: str) -> str:
+    """Stream all change topics, from the earliest offset, into the catalog table ``table``.
 
     Each micro-batch is normalized, exposed as a SQL view and inserted with SQL, stamping the
     processing time. The table is created when absent; its rows are keyed by micro-batch, so a
@@ -186,10 +206,9 @@ def change_event_log(spark: SparkSession, source: str, run: RunFolder) -> str:
     """
     use_utc(spark)
     path = run.out("change_event_log")
-    table = f"change_event_log_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({EVENT_LOG_COLUMNS}) USING parquet "
               f"PARTITIONED BY (batch_id) LOCATION '{path}'")
-    view = f"change_events_batch_{uuid.uuid4().hex[:12]}"
+    view = f"{table.replace('.', '_')}_batch"
 
     def insert(batch: DataFrame, batch_id: int) -> None:
         cdc.normalize(batch).drop("_has_ts").createOrReplaceTempView(view)
@@ -265,13 +284,14 @@ APP_OUTPUTS = ("listing_feed", "alerts", "hot_properties", "neighborhood_stats",
 
 
 def analytics_app(spark: SparkSession, source: str, run: RunFolder,
-                  delay: str = DEFAULT_DELAY, close: bool = True) -> dict[str, str]:
+                  delay: str, close: bool = False) -> dict[str, str]:
     """Four topics in, five continuous outputs out, each a query with its own checkpoint.
 
     Stage one decodes every topic once into one typed table (partitioned by topic), with
     undecodable messages kept there as quarantined rows. Stage two runs the five outputs
     concurrently on that table: the listing feed and the statistics share the decoded listings.
-    Outputs are the labelled text lines of the console feed.
+    Outputs are the labelled text lines of the console feed. ``delay`` and ``close`` are those of
+    ``windowed``.
     """
     use_utc(spark)
     decoded_path = run.out("decoded")
@@ -308,10 +328,10 @@ def analytics_app(spark: SparkSession, source: str, run: RunFolder,
     def writers(names) -> list:
         return [rn.file_sink(outputs[n], run.out(n), run.checkpoint(n)) for n in names]
 
-    rn.run_all_until_caught_up(writers(outputs))
+    run.run_windowed(writers(outputs))
     if close:
         rn.close_windows(spark, run.control)
-        rn.run_all_until_caught_up(writers(["hot_properties", "neighborhood_stats", "market_trends"]))
+        run.run_windowed(writers(["hot_properties", "neighborhood_stats", "market_trends"]))
     return {n: run.out(n) for n in outputs}
 
 

@@ -6,6 +6,9 @@ backfill from a landed table) has no later data to push the watermark past the l
 so each windowed job also reads a small *control* folder. Writing an end-of-input marker there
 (``close_windows``) advances the watermark to the far future on the next run and flushes every
 open window; the marker itself never reaches an aggregate.
+
+Closing is the last step of a run: whatever arrives afterwards is late. A query whose watermark
+drops rows fails with ``LateRowsError`` instead of leaving them out silently.
 """
 
 from __future__ import annotations
@@ -21,6 +24,10 @@ END_OF_INPUT = "__end_of_input__"
 FAR_FUTURE = dt.datetime(9000, 1, 1)
 
 
+class LateRowsError(RuntimeError):
+    """Rows came later than the watermark delay allows, or after the windows were closed."""
+
+
 def control_stream(spark: SparkSession, control_dir: str) -> DataFrame:
     """Marker rows written by ``close_windows``, as envelopes."""
     return spark.readStream.schema(ENVELOPE).parquet(control_dir)
@@ -109,23 +116,36 @@ def _start(writer: DataStreamWriter) -> StreamingQuery:
                 spark.conf.set(k, v)
 
 
+def late_rows(query: StreamingQuery) -> int:
+    """The most rows that the watermark dropped in one of the query's recent batches."""
+    return max((state.numRowsDroppedByWatermark for progress in query.recentProgress
+                for state in progress.stateOperators), default=0)
+
+
 def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
     """Start a query that processes everything available, then stops; raise on failure."""
-    query = _start(writer.trigger(availableNow=True))
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return query
+    return run_all_until_caught_up([writer])[0]
 
 
 def run_all_until_caught_up(writers: list[DataStreamWriter]) -> list[StreamingQuery]:
-    """Start several queries concurrently, each until caught up, and wait for all of them."""
+    """Start several queries concurrently, each until caught up, and wait for all of them.
+
+    Raises the failure of any query, and ``LateRowsError`` when a watermark dropped rows. A query
+    remembers only its latest batches, so it is asked every second while it runs.
+    """
     queries = [_start(w.trigger(availableNow=True)) for w in writers]
+    late = 0
     for q in queries:
-        q.awaitTermination()
+        while not q.awaitTermination(1):
+            late = max([late, *map(late_rows, queries)])
     for q in queries:
         if q.exception() is not None:
             raise q.exception()
+    late = max([late, *map(late_rows, queries)])
+    if late:
+        raise LateRowsError(f"the watermark dropped rows ({late} or more): they came later than the "
+                            "delay allows, or after the windows were closed; replay the input into "
+                            "a new run folder")
     return queries
 
 
