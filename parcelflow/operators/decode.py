@@ -134,7 +134,7 @@ def _judgement(fields: tuple[Field, ...]) -> tuple[Column, list[Column]]:
     """The reject reason (NULL when valid) and the typed field columns for one schema, over
     the columns made by ``_staged``."""
     value, obj = F.col("value"), F.col("_obj")
-    # Parsed objects never repeat a key, so a field outside the schema exists exactly when
+    # A parsed object holds each key once, so a field outside the schema exists exactly when
     # the object holds more keys than the schema fields it contains.
     known = None
     for f in fields:
@@ -144,7 +144,7 @@ def _judgement(fields: tuple[Field, ...]) -> tuple[Column, list[Column]]:
     typed: list[Column] = []
     all_convert = None
     for f in fields:
-        val, ok = jf.convert(F.col(_raw_col(f.wire)), f.kind, F.col(_kind_col(f.wire)))
+        val, ok = jf.convert(F.col(_raw_col(f.wire)), f.kind, jf.written(value, f"$.{f.wire}"), F.col(_kind_col(f.wire)))
         if f.default_zero:
             val = F.coalesce(val, F.lit(0).cast(_SQL_TYPES[f.kind]))
         typed.append(val.cast(_SQL_TYPES[f.kind]))

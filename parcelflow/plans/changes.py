@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cdc
-from ..session import run_dir, use_utc
+from ..session import run_dir, prepare
 from ..sources.sinks import append_table, commit_version, read_current
 from ..sources.tables import CHANGE_MESSAGES, SNAPSHOTS, read_table, table_path
 from ..sources.topics import CHANGE_TOPICS, read_envelopes
@@ -13,13 +13,13 @@ from ..sources.topics import CHANGE_TOPICS, read_envelopes
 
 def change_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Change messages of the three change topics (users, orders, products)."""
-    use_utc(spark)
+    prepare(spark)
     return read_envelopes(spark, table_path(folder, CHANGE_MESSAGES), CHANGE_TOPICS)
 
 
 def snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly full exports of the properties table."""
-    use_utc(spark)
+    prepare(spark)
     return read_table(spark, folder, SNAPSHOTS)
 
 

@@ -12,7 +12,7 @@ from ..operators import analytics as an
 from ..operators import decode as dec
 from ..operators import messages as ms
 from ..operators import report as rp
-from ..session import use_utc
+from ..session import prepare
 from ..sources.tables import ESTATE_MESSAGES, table_path
 from ..sources.topics import read_envelopes
 
@@ -20,7 +20,7 @@ from ..sources.topics import read_envelopes
 def messages(spark: SparkSession, folder: str, *topics: str) -> DataFrame:
     """Envelopes of the event topics (all when none are named), spread over the cluster's
     task slots when the stored table has fewer splits than that."""
-    use_utc(spark)
+    prepare(spark)
     return read_envelopes(spark, table_path(folder, ESTATE_MESSAGES), topics or None,
                           min_partitions=spark.sparkContext.defaultParallelism)
 

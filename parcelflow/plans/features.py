@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import features as ft
-from ..session import run_dir, use_utc
+from ..session import run_dir, prepare
 from ..sources import sinks
 from ..sources import tables as tb
 
@@ -18,7 +18,7 @@ DEFAULT_LAST_DAY = dt.date(2026, 3, 31)
 
 def feature_set(spark: SparkSession, folder: str, cutoffs) -> ft.FeatureSet:
     """The feature pieces for the given instants over the stored tables of ``folder``."""
-    use_utc(spark)
+    prepare(spark)
     tables = [tb.read_table(spark, folder, name)
               for name in (tb.LISTINGS, tb.PRICE_CHANGES, tb.INTERACTIONS, tb.NEIGHBORHOODS)]
     return ft.FeatureSet(*tables, cutoffs)

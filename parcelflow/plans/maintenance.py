@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import maintenance as mt
-from ..session import run_dir, use_utc
+from ..session import run_dir, prepare
 from ..sources import sinks
 from ..sources import tables as tb
 from . import events
@@ -17,7 +17,7 @@ DEFAULT_NOW = dt.datetime(2026, 3, 31, 0, 0, 0)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    use_utc(spark)
+    prepare(spark)
     return tb.read_table(spark, folder, name)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import report as rp
 from ..operators.decode import ARRIVAL
-from ..session import run_dir, use_utc
+from ..session import run_dir, prepare
 from ..sources.tables import CHANGE_MESSAGES, ESTATE_MESSAGES, table_path
 from ..sources.topics import (EVENT_TOPICS, INTERACTION_TOPIC, MARKET_EVENT_TOPIC, PRICE_CHANGE_TOPIC,
                               read_envelopes)
@@ -31,7 +31,7 @@ USER_LOG = ("id bigint, name string, email string, created_at string, updated_at
 
 
 def _run(spark: SparkSession, label: str) -> jobs.RunFolder:
-    use_utc(spark)
+    prepare(spark)
     return jobs.RunFolder(spark, run_dir(spark, label))
 
 

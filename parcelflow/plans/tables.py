@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import summaries as sm
 from ..operators import views as vw
-from ..session import use_utc
+from ..session import prepare
 from ..sources import tables as tb
 from . import events
 
@@ -17,7 +17,7 @@ DEFAULT_AS_OF = dt.datetime(2026, 3, 25, 12, 0, 0)
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One stored table of ``folder`` in a UTC session."""
-    use_utc(spark)
+    prepare(spark)
     return tb.read_table(spark, folder, name)
 
 

@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+def prepare(spark: SparkSession) -> SparkSession:
+    """Set what every job relies on, whatever the cluster's defaults are.
 
-    Event times in the messages are zone-less wall-clock values that the jobs treat as UTC
-    instants, so every job runs with a UTC session regardless of the cluster default.
+    - The time zone is UTC: event times in the messages are zone-less wall-clock values that the
+      jobs treat as UTC instants.
+    - A JSON object may repeat a key; its last value counts.
     """
     spark.conf.set("spark.sql.session.timeZone", UTC)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

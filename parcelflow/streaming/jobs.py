@@ -19,7 +19,7 @@ from ..operators import cdc
 from ..operators import decode as dec
 from ..operators import messages as ms
 from ..operators import report as rp
-from ..session import use_utc
+from ..session import prepare
 from ..sources.topics import (CHANGE_TOPICS, ENVELOPE, EVENT_TOPICS, INTERACTION_TOPIC,
                               LISTING_TOPIC, MARKET_EVENT_TOPIC, PRICE_CHANGE_TOPIC, spread,
                               stream_envelopes)
@@ -113,7 +113,7 @@ def windowed(spark: SparkSession, source: str, run: RunFolder, name: str,
     watermark fails the job. ``close`` ends a bounded input: the windows still open are flushed,
     and the run folder takes no more rows.
     """
-    use_utc(spark)
+    prepare(spark)
     topic, aggregate = WINDOWED[name]
     control = rn.control_stream(spark, run.control)
     env = stream_envelopes(spark, source, [topic])
@@ -139,7 +139,7 @@ def windowed(spark: SparkSession, source: str, run: RunFolder, name: str,
 
 def price_alerts(spark: SparkSession, source: str, run: RunFolder) -> str:
     """Decode the price-change topic and append graded alerts; no state beyond offsets."""
-    use_utc(spark)
+    prepare(spark)
     env = stream_envelopes(spark, source, [PRICE_CHANGE_TOPIC])
     rows = dec.decode_price_changes(env).rows.drop("partition", "offset")
     alerts = an.price_alerts(an.significant_price_changes(rows))
@@ -155,7 +155,7 @@ def listing_archive(spark: SparkSession, source: str, run: RunFolder,
     """Archive every raw listing message as a text line, one folder of ``.txt`` files per
     arrival window (``window=<start>``); values are not parsed, so bad messages are kept. Line
     breaks inside a message are escaped, so that each message is one line."""
-    use_utc(spark)
+    prepare(spark)
     env = stream_envelopes(spark, source, [LISTING_TOPIC])
     lines = ms.archive_lines(env, size).select(
         F.date_format("window_start", WINDOW_FOLDER_FORMAT).alias("window"), one_line(F.col("line")).alias("value"))
@@ -178,7 +178,7 @@ def landing(spark: SparkSession, source: str, run: RunFolder, topic: str) -> tup
     """Land every message of ``topic`` that is a JSON object (value kept as text) into a
     table and the rest into a rejects table. Writes are keyed by micro-batch, so a replayed
     batch replaces its own rows."""
-    use_utc(spark)
+    prepare(spark)
     env = stream_envelopes(spark, source, [topic])
     name = topic.replace("-", "_")
     kept, rejects = run.out(name), run.out(name + "_rejects")
@@ -204,7 +204,7 @@ def change_event_log(spark: SparkSession, source: str, run: RunFolder, table: st
     processing time. The table is created when absent; its rows are keyed by micro-batch, so a
     replayed batch overwrites its own partition instead of adding rows twice.
     """
-    use_utc(spark)
+    prepare(spark)
     path = run.out("change_event_log")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({EVENT_LOG_COLUMNS}) USING parquet "
               f"PARTITIONED BY (batch_id) LOCATION '{path}'")
@@ -226,7 +226,7 @@ def change_event_log(spark: SparkSession, source: str, run: RunFolder, table: st
 def user_change_log(spark: SparkSession, source: str, run: RunFolder) -> tuple[str, str]:
     """Append every user change to the user log, from the earliest offset, once each;
     unreadable messages go to a quarantine table."""
-    use_utc(spark)
+    prepare(spark)
     env = stream_envelopes(spark, source, CHANGE_TOPICS[:1])
     log, rejects = run.out("user_change_log"), run.out("user_change_rejects")
     writer = rn.idempotent_batch_writer({
@@ -248,7 +248,7 @@ def land_typed_events(spark: SparkSession, source: str, run: RunFolder) -> dict[
     are written; every output overwrites only the partitions of its own batch id, so a
     replayed batch replaces its rows instead of adding them twice.
     """
-    use_utc(spark)
+    prepare(spark)
     env = stream_envelopes(spark, source, EVENT_TOPICS)
     paths = {t: run.out("typed_" + t.replace("-", "_")) for t in EVENT_TOPICS}
     quarantine = run.out("quarantine")
@@ -293,7 +293,7 @@ def analytics_app(spark: SparkSession, source: str, run: RunFolder,
     Outputs are the labelled text lines of the console feed. ``delay`` and ``close`` are those of
     ``windowed``.
     """
-    use_utc(spark)
+    prepare(spark)
     decoded_path = run.out("decoded")
     env = stream_envelopes(spark, source, EVENT_TOPICS)
     decoded = dec.judge_wide(env)
@@ -346,7 +346,7 @@ def processing_time_windows(spark: SparkSession, source: str, run: RunFolder) ->
     (keyed by batch, so a replayed batch replaces its rows), and the latest update per window
     and key is the result (``latest_updates``). A processing-time watermark bounds the state.
     """
-    use_utc(spark)
+    prepare(spark)
 
     def on_clock(rows: DataFrame) -> DataFrame:
         return (rows.withColumn("processed_at", F.current_timestamp())

@@ -9,7 +9,7 @@ import re
 from collections import defaultdict
 
 NUMERIC = re.compile(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$")
-ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")
+ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$")
 
 FIELDS = {
     "property-listings": [
@@ -45,19 +45,21 @@ def _no_constants(name):
     raise ValueError(name)
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
+class _Written(float):
+    """A number that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
 
 
 def strict_json(text):
-    return json.loads(text, parse_constant=_no_constants, object_pairs_hook=_no_duplicates)
+    return json.loads(text, parse_constant=_no_constants, parse_float=_Written)
 
 
 def _number_text(v):
-    return str(v) if not isinstance(v, float) or not v.is_integer() else str(int(v))
+    return v.text if isinstance(v, _Written) else str(v)
 
 
 def _convert(v, kind):

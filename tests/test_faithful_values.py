@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import json_fields as jf
 from parcelflow.functions.numbers import fixed_text, half_up_decimal
-from parcelflow.operators import cdc, summaries, views
+from parcelflow.operators import cdc, decode, summaries, views
+from parcelflow.session import prepare
 
 
 def test_only_one_json_value_is_accepted(spark):
@@ -54,3 +55,25 @@ def test_repricing_returns_the_given_percentage(spark):
                                   "property_id string, change_percentage double, change_reason string, timestamp timestamp")
     got = {r["change_percentage"]: (r["new_price"], r["change_amount"]) for r in views.reprice_listings(asked, listings).collect()}
     assert got == {12.345678901234567: (Decimal("112345.68"), Decimal("12345.68")), -10.0: (Decimal("90000.00"), Decimal("-10000.00"))}
+
+
+def _messages(spark, topic, values):
+    return spark.createDataFrame([(topic, "k", v, 0, i, dt.datetime(2026, 3, 1)) for i, v in enumerate(values)],
+                                 "topic string, key string, value string, partition int, offset long, timestamp timestamp")
+
+
+def test_changes_keep_numbers_as_written_and_the_last_of_repeated_keys(spark):
+    values = ['{"id":1.50,"note":"costs \\"-3\\" 4","__ts_ms":5}', '{"id":1e2}', '{"id":1,"id":2.10}', '{"id":"0.50"}',
+              '{"id":null}', '{"id":[1.5]}', "1.50", '{"id":1', "", None]
+    got = cdc.normalize(_messages(prepare(spark), cdc.USER_CHANGE_TOPIC, values), 9)
+    assert [r["record_id"] for r in got.collect()] == ["1.50", "1e2", "2.10", "0.50", "null", "", "unknown"]
+
+
+def test_events_keep_number_text_and_accept_every_iso_local_time(spark):
+    times = ["2026-03-01T08:15", "2026-03-01T08:15:30", "2026-03-01T08:15:30.123456789", "2026-03-01", "2026-03-01T08", "2026-02-30T08:15"]
+    values = [f'{{"neighborhoodId":7.50,"timestamp":"{t}"}}' for t in times] + ['{"neighborhoodId":1,"neighborhoodId":3}']
+    found = decode.decode_market_events(_messages(prepare(spark), decode.MARKET_EVENT_TOPIC, values))
+    assert [(r["neighborhood_id"], r["timestamp"]) for r in found.rows.orderBy("offset").collect()] == [
+        ("7.50", dt.datetime(2026, 3, 1, 8, 15)), ("7.50", dt.datetime(2026, 3, 1, 8, 15, 30)),
+        ("7.50", dt.datetime(2026, 3, 1, 8, 15, 30, 123456)), ("3", None)]
+    assert {r["reason"] for r in found.rejects.collect()} == {"bad_value"}
