@@ -14,21 +14,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its terms."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = file_system(spark, path)
+    return fs.exists(hpath)
 
 
 def _versions(spark: SparkSession, base: str, committed_only: bool) -> list[int]:
-    fs, hpath, jvm = _fs(spark, base)
+    fs, hpath = file_system(spark, base)
     if not fs.exists(hpath):
         return []
     out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if not committed_only or fs.exists(marker):
                 out.append(int(name[2:]))
     return sorted(out)

@@ -63,20 +63,23 @@ def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
     return df
 
 
-def stream_envelopes(spark: SparkSession, path: str, topics: Sequence[str] | None = None,
+def stream_envelopes(spark: SparkSession, source: str | DataFrame, topics: Sequence[str] | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a landed envelope table: new files become new micro-batches.
+    """Envelopes of some topics from any stream of envelopes, such as ``kafka_stream``, or from a
+    landed envelope table, whose new files become new micro-batches.
 
-    ``path`` may be a folder of Parquet files or a single ``*.parquet`` file.
+    A table is a folder of Parquet files or a single ``*.parquet`` file.
     """
+    if isinstance(source, DataFrame):
+        return _only(source, topics)
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.rstrip("/").endswith(".parquet") and _is_file(spark, path):
-        parent, name = path.rstrip("/").rsplit("/", 1)
+    if source.rstrip("/").endswith(".parquet") and _is_file(spark, source):
+        parent, name = source.rstrip("/").rsplit("/", 1)
         df = reader.option("pathGlobFilter", name).parquet(parent)
     else:
-        df = reader.parquet(path)
+        df = reader.parquet(source)
     return _only(df, topics)
 
 

@@ -1,8 +1,8 @@
 """Streaming jobs over topic envelopes.
 
-Every job takes its input location and a run folder (checkpoints, outputs and the control
-folder live there), runs until it has caught up with the input and returns the paths it
-wrote. Re-running a job on the same run folder resumes from its checkpoint: it neither loses
+Every job takes its input (a streaming DataFrame of envelopes or the location of a landed table)
+and a run folder (checkpoints, outputs and the control folder live there), runs until it has caught
+up with the input, or as its trigger says until it is stopped, and returns the paths it wrote. Re-running a job on the same run folder resumes from its checkpoint: it neither loses
 nor repeats rows or windows. Windowed jobs take the delay that they wait for late arrivals. A row
 that comes later still, or after the windows were closed, fails the job, and the run folder
 refuses further windowed runs, since its windows are no longer complete.
@@ -11,6 +11,7 @@ refuses further windowed runs, since its windows are no longer complete.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ..functions.text import from_one_line, one_line
@@ -20,6 +21,7 @@ from ..operators import decode as dec
 from ..operators import messages as ms
 from ..operators import report as rp
 from ..session import prepare
+from ..sources.sinks import exists, file_system
 from ..sources.topics import (CHANGE_TOPICS, ENVELOPE, EVENT_TOPICS, INTERACTION_TOPIC,
                               LISTING_TOPIC, MARKET_EVENT_TOPIC, PRICE_CHANGE_TOPIC, spread,
                               stream_envelopes)
@@ -28,21 +30,29 @@ from . import runner as rn
 
 class RunFolder:
     """Paths of one streaming job: ``<base>/out/<name>``, ``<base>/checkpoints/<name>`` and the
-    shared ``<base>/control`` folder for end-of-input markers."""
+    shared ``<base>/control`` folder for end-of-input markers.
 
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark, self.base = spark, base.rstrip("/")
+    ``trigger`` sets how its queries run, in the words of ``DataStreamWriter.trigger``: with
+    ``{"processingTime": "10 seconds"}`` a job runs on until its queries are stopped.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, trigger: dict | None = None):
+        self.spark, self.base, self.trigger = spark, base.rstrip("/"), trigger or rn.CATCH_UP
         self.control = f"{self.base}/control"
-        if not _exists(spark, self.control):
+        if not exists(spark, self.control):
             spark.createDataFrame([], ENVELOPE).write.mode("ignore").parquet(self.control)
 
-    def run_windowed(self, writers: list) -> None:
-        """Run windowed queries until caught up; once rows came too late, refuse to go on."""
+    def run(self, *writers: DataStreamWriter) -> None:
+        """Run queries that keep no windows."""
+        rn.run_queries(list(writers), self.trigger)
+
+    def run_windowed(self, writers: list[DataStreamWriter], trigger: dict | None = None) -> None:
+        """Run windowed queries; once rows came too late, refuse to go on."""
         incomplete = f"{self.base}/incomplete"
-        if _exists(self.spark, incomplete):
+        if exists(self.spark, incomplete):
             raise rn.LateRowsError(f"{self.base} has missed late rows; replay its input into a new run folder")
         try:
-            rn.run_all_until_caught_up(writers)
+            rn.run_queries(writers, trigger or self.trigger)
         except rn.LateRowsError:
             self.spark.createDataFrame([], ENVELOPE).write.mode("ignore").parquet(incomplete)
             raise
@@ -54,16 +64,15 @@ class RunFolder:
         return f"{self.base}/checkpoints/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = file_system(spark, path)
+    fs.mkdirs(hpath)
 
 
 def stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The rows of ``schema`` that a job stored at ``path``; none when it had nothing to write."""
     empty = spark.createDataFrame([], schema)
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return empty
     return spark.read.schema(schema).parquet(path).select(*empty.columns)
 
@@ -102,7 +111,7 @@ def on_arrival(env: DataFrame, name: str) -> DataFrame:
     return aggregate(rows, F.col(dec.ARRIVAL))
 
 
-def windowed(spark: SparkSession, source: str, run: RunFolder, name: str,
+def windowed(spark: SparkSession, source: str | DataFrame, run: RunFolder, name: str,
              delay: str, close: bool = False, clock: str = "arrival") -> str:
     """Run one windowed aggregate into an exactly-once file sink.
 
@@ -131,26 +140,26 @@ def windowed(spark: SparkSession, source: str, run: RunFolder, name: str,
     run.run_windowed([rn.file_sink(result, run.out(name), run.checkpoint(name))])
     if close:
         rn.close_windows(spark, run.control)
-        run.run_windowed([rn.file_sink(result, run.out(name), run.checkpoint(name))])
+        run.run_windowed([rn.file_sink(result, run.out(name), run.checkpoint(name))], rn.CATCH_UP)
     return run.out(name)
 
 
 # Stateless event jobs ------------------------------------------------------------------
 
-def price_alerts(spark: SparkSession, source: str, run: RunFolder) -> str:
+def price_alerts(spark: SparkSession, source: str | DataFrame, run: RunFolder) -> str:
     """Decode the price-change topic and append graded alerts; no state beyond offsets."""
     prepare(spark)
     env = stream_envelopes(spark, source, [PRICE_CHANGE_TOPIC])
     rows = dec.decode_price_changes(env).rows.drop("partition", "offset")
     alerts = an.price_alerts(an.significant_price_changes(rows))
-    rn.run_until_caught_up(rn.file_sink(alerts, run.out("price_alerts"), run.checkpoint("price_alerts")))
+    run.run(rn.file_sink(alerts, run.out("price_alerts"), run.checkpoint("price_alerts")))
     return run.out("price_alerts")
 
 
 WINDOW_FOLDER_FORMAT = "yyyyMMdd'T'HHmmss'Z'"
 
 
-def listing_archive(spark: SparkSession, source: str, run: RunFolder,
+def listing_archive(spark: SparkSession, source: str | DataFrame, run: RunFolder,
                     size: str = "30 seconds") -> str:
     """Archive every raw listing message as a text line, one folder of ``.txt`` files per
     arrival window (``window=<start>``); values are not parsed, so bad messages are kept. Line
@@ -159,9 +168,8 @@ def listing_archive(spark: SparkSession, source: str, run: RunFolder,
     env = stream_envelopes(spark, source, [LISTING_TOPIC])
     lines = ms.archive_lines(env, size).select(
         F.date_format("window_start", WINDOW_FOLDER_FORMAT).alias("window"), one_line(F.col("line")).alias("value"))
-    rn.run_until_caught_up(rn.file_sink(lines, run.out("listing_archive"),
-                                        run.checkpoint("listing_archive"), fmt="text",
-                                        partition_by=["window"]))
+    run.run(rn.file_sink(lines, run.out("listing_archive"), run.checkpoint("listing_archive"), fmt="text",
+                         partition_by=["window"]))
     return run.out("listing_archive")
 
 
@@ -174,7 +182,7 @@ def read_archive(spark: SparkSession, path: str, size_seconds: int = 30) -> Data
                      from_one_line(F.col("value")).alias("line"))
 
 
-def landing(spark: SparkSession, source: str, run: RunFolder, topic: str) -> tuple[str, str]:
+def landing(spark: SparkSession, source: str | DataFrame, run: RunFolder, topic: str) -> tuple[str, str]:
     """Land every message of ``topic`` that is a JSON object (value kept as text) into a
     table and the rest into a rejects table. Writes are keyed by micro-batch, so a replayed
     batch replaces its own rows."""
@@ -186,8 +194,8 @@ def landing(spark: SparkSession, source: str, run: RunFolder, topic: str) -> tup
         kept: lambda b: ms.split_landing(b)[0],
         rejects: lambda b: ms.split_landing(b)[1],
     })
-    rn.run_until_caught_up(env.writeStream.foreachBatch(writer)
-                           .option("checkpointLocation", run.checkpoint(name)))
+    run.run(env.writeStream.foreachBatch(writer)
+            .option("checkpointLocation", run.checkpoint(name)))
     return kept, rejects
 
 
@@ -197,7 +205,7 @@ EVENT_LOG_COLUMNS = ("table_name STRING, operation STRING, record_id STRING, dat
                      "timestamp_ms BIGINT, processing_time TIMESTAMP, batch_id BIGINT")
 
 
-def change_event_log(spark: SparkSession, source: str, run: RunFolder, table: str) -> str:
+def change_event_log(spark: SparkSession, source: str | DataFrame, run: RunFolder, table: str) -> str:
     """Stream all change topics, from the earliest offset, into the catalog table ``table``.
 
     Each micro-batch is normalized, exposed as a SQL view and inserted with SQL, stamping the
@@ -218,12 +226,12 @@ def change_event_log(spark: SparkSession, source: str, run: RunFolder, table: st
             f"current_timestamp() AS processing_time FROM {view}")
 
     env = stream_envelopes(spark, source, CHANGE_TOPICS)
-    rn.run_until_caught_up(env.writeStream.foreachBatch(insert)
-                           .option("checkpointLocation", run.checkpoint("change_event_log")))
+    run.run(env.writeStream.foreachBatch(insert)
+            .option("checkpointLocation", run.checkpoint("change_event_log")))
     return path
 
 
-def user_change_log(spark: SparkSession, source: str, run: RunFolder) -> tuple[str, str]:
+def user_change_log(spark: SparkSession, source: str | DataFrame, run: RunFolder) -> tuple[str, str]:
     """Append every user change to the user log, from the earliest offset, once each;
     unreadable messages go to a quarantine table."""
     prepare(spark)
@@ -233,14 +241,14 @@ def user_change_log(spark: SparkSession, source: str, run: RunFolder) -> tuple[s
         log: lambda b: cdc.user_log(cdc.typed_users(b).rows),
         rejects: lambda b: cdc.typed_users(b).rejects,
     })
-    rn.run_until_caught_up(env.writeStream.foreachBatch(writer)
-                           .option("checkpointLocation", run.checkpoint("user_change_log")))
+    run.run(env.writeStream.foreachBatch(writer)
+            .option("checkpointLocation", run.checkpoint("user_change_log")))
     return log, rejects
 
 
 # Typed landing of all event topics --------------------------------------------------------
 
-def land_typed_events(spark: SparkSession, source: str, run: RunFolder) -> dict[str, str]:
+def land_typed_events(spark: SparkSession, source: str | DataFrame, run: RunFolder) -> dict[str, str]:
     """Decode the four event topics into typed tables partitioned by event date, and put every
     rejected message (topic, partition, offset, reason) into a quarantine table.
 
@@ -273,8 +281,8 @@ def land_typed_events(spark: SparkSession, source: str, run: RunFolder) -> dict[
         finally:
             decoded.unpersist()
 
-    rn.run_until_caught_up(env.writeStream.foreachBatch(write)
-                           .option("checkpointLocation", run.checkpoint("typed_events")))
+    run.run(env.writeStream.foreachBatch(write)
+            .option("checkpointLocation", run.checkpoint("typed_events")))
     return {**paths, "quarantine": quarantine}
 
 
@@ -283,11 +291,11 @@ def land_typed_events(spark: SparkSession, source: str, run: RunFolder) -> dict[
 APP_OUTPUTS = ("listing_feed", "alerts", "hot_properties", "neighborhood_stats", "market_trends")
 
 
-def analytics_app(spark: SparkSession, source: str, run: RunFolder,
+def analytics_app(spark: SparkSession, source: str | DataFrame, run: RunFolder,
                   delay: str, close: bool = False) -> dict[str, str]:
     """Four topics in, five continuous outputs out, each a query with its own checkpoint.
 
-    Stage one decodes every topic once into one typed table (partitioned by topic), with
+    All run side by side until stopped, or one stage after the other when only catching up. Stage one decodes every topic once into one typed table (partitioned by topic), with
     undecodable messages kept there as quarantined rows. Stage two runs the five outputs
     concurrently on that table: the listing feed and the statistics share the decoded listings.
     Outputs are the labelled text lines of the console feed. ``delay`` and ``close`` are those of
@@ -296,12 +304,11 @@ def analytics_app(spark: SparkSession, source: str, run: RunFolder,
     prepare(spark)
     decoded_path = run.out("decoded")
     env = stream_envelopes(spark, source, EVENT_TOPICS)
-    decoded = dec.judge_wide(env)
-    rn.run_until_caught_up(rn.file_sink(decoded, decoded_path, run.checkpoint("decoded"),
-                                        partition_by=["topic"]))
-
-    schema = spark.read.parquet(decoded_path).schema
-    wide = spark.readStream.schema(schema).parquet(decoded_path)
+    wide_rows = dec.judge_wide(env)
+    decoded = wide_rows.select(*[c for c in wide_rows.columns if c != "topic"], "topic")  # as files are read: partition last
+    decoding = rn.file_sink(decoded, decoded_path, run.checkpoint("decoded"), partition_by=["topic"])
+    _make_folder(spark, decoded_path)  # a file stream needs its folder before the first row is there
+    wide = spark.readStream.schema(decoded.schema).parquet(decoded_path)
     control = rn.control_stream(spark, run.control)
 
     def valid(df: DataFrame, topic: str) -> DataFrame:
@@ -328,16 +335,20 @@ def analytics_app(spark: SparkSession, source: str, run: RunFolder,
     def writers(names) -> list:
         return [rn.file_sink(outputs[n], run.out(n), run.checkpoint(n)) for n in names]
 
-    run.run_windowed(writers(outputs))
+    if run.trigger == rn.CATCH_UP:
+        run.run(decoding)
+        run.run_windowed(writers(outputs))
+    else:
+        run.run_windowed([decoding, *writers(outputs)])
     if close:
         rn.close_windows(spark, run.control)
-        run.run_windowed(writers(["hot_properties", "neighborhood_stats", "market_trends"]))
+        run.run_windowed(writers(["hot_properties", "neighborhood_stats", "market_trends"]), rn.CATCH_UP)
     return {n: run.out(n) for n in outputs}
 
 
 # Processing-time windows -----------------------------------------------------------------
 
-def processing_time_windows(spark: SparkSession, source: str, run: RunFolder) -> dict[str, str]:
+def processing_time_windows(spark: SparkSession, source: str | DataFrame, run: RunFolder) -> dict[str, str]:
     """Statistics, hot properties and trends on the wall clock of processing, as a live
     deployment runs them: rows are windowed by the time the job handles them.
 
@@ -364,7 +375,7 @@ def processing_time_windows(spark: SparkSession, source: str, run: RunFolder) ->
         append = rn.idempotent_batch_writer({run.out(name): lambda b: b})
         writers.append(df.writeStream.outputMode("update").foreachBatch(append)
                        .option("checkpointLocation", run.checkpoint(name)))
-    rn.run_all_until_caught_up(writers)
+    run.run(*writers)
     return {n: run.out(n) for n in queries}
 
 

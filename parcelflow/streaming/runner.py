@@ -122,26 +122,34 @@ def late_rows(query: StreamingQuery) -> int:
                 for state in progress.stateOperators), default=0)
 
 
-def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query that processes everything available, then stops; raise on failure."""
-    return run_all_until_caught_up([writer])[0]
+CATCH_UP = {"availableNow": True}
 
 
-def run_all_until_caught_up(writers: list[DataStreamWriter]) -> list[StreamingQuery]:
-    """Start several queries concurrently, each until caught up, and wait for all of them.
+def run_queries(writers: list[DataStreamWriter], trigger: dict = CATCH_UP) -> list[StreamingQuery]:
+    """Start several queries together and wait until all have ended: with ``CATCH_UP`` once they have
+    processed everything available, with another trigger once they are stopped from outside.
 
-    Raises the failure of any query, and ``LateRowsError`` when a watermark dropped rows. A query
-    remembers only its latest batches, so it is asked every second while it runs.
+    Raises the failure of any query, and ``LateRowsError`` when a watermark dropped rows; the other
+    queries are then stopped. A query remembers only its latest batches, so it is asked every second.
     """
-    queries = [_start(w.trigger(availableNow=True)) for w in writers]
-    late = 0
-    for q in queries:
-        while not q.awaitTermination(1):
-            late = max([late, *map(late_rows, queries)])
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
-    late = max([late, *map(late_rows, queries)])
+    queries = []
+    try:
+        for w in writers:
+            queries.append(_start(w.trigger(**trigger)))
+        late = 0
+        while not late and (active := [q for q in queries if q.isActive]):
+            active[0].awaitTermination(1)
+            late = max(map(late_rows, queries))
+            for q in queries:
+                if q.exception() is not None:
+                    raise q.exception()
+        for q in queries:
+            if q.exception() is not None:
+                raise q.exception()
+        late = late or max(map(late_rows, queries), default=0)
+    finally:
+        for q in queries:
+            q.stop()
     if late:
         raise LateRowsError(f"the watermark dropped rows ({late} or more): they came later than the "
                             "delay allows, or after the windows were closed; replay the input into "

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +11,9 @@ from pyspark.sql import functions as F
 from parcelflow.plans import changes, events, streams
 from parcelflow.sources.sinks import console_feed
 from parcelflow.sources.tables import ESTATE_MESSAGES, table_path
-from parcelflow.sources.topics import ENVELOPE, read_envelopes
+from parcelflow.sources.topics import ENVELOPE, read_envelopes, stream_envelopes
 from parcelflow.streaming import jobs
-from parcelflow.streaming.runner import LateRowsError, run_until_caught_up
+from parcelflow.streaming.runner import LateRowsError, run_queries
 from tests.support import assert_same_rows, folder
 
 
@@ -185,7 +187,7 @@ def test_console_feed_shows_every_line(spark, tmp_path):
             out.write(line + "\n")
 
     lines = spark.readStream.schema("label string, line string").parquet(src)
-    run_until_caught_up(console_feed(lines, str(tmp_path / "state"), show))
+    run_queries([console_feed(lines, str(tmp_path / "state"), show)])
     assert sorted(open(shown).read().split("\n")[:-1]) == sorted(f"L> {i}" for i in range(500))
 
 
@@ -193,3 +195,35 @@ def test_change_event_log_holds_every_normalized_change(spark):
     d = folder("odd")
     log = streams.change_event_log(spark, d).select("table_name", "operation", "record_id", "data")
     assert_same_rows(_rows(log), _rows(changes.normalized_changes(spark, d).select(*log.columns)), "log")
+
+
+def test_application_runs_on_until_it_is_stopped(spark, tmp_path):
+    src, seen = str(tmp_path / "in"), []
+    run = jobs.RunFolder(spark, str(tmp_path / "run"), trigger={"processingTime": "1 second"})
+    listing = json.dumps({"propertyId": "p1", "neighborhoodId": 1, "price": 5.0, "timestamp": "2026-03-01T08:00:00"})
+    _send(spark, src, [0], "property-listings", listing)
+
+    def lines(name, at_least):
+        """Wait for the lines of an output; give up after some time, so that a fault can't hang the test."""
+        for _ in range(120):
+            found = jobs.stored(spark, run.out(name), "label string, line string").count()
+            if found >= at_least:
+                break
+            time.sleep(1)
+        return found
+
+    def feed():
+        try:
+            seen.append(lines("listing_feed", 1))
+            _send(spark, src, [60], "property-listings", listing)
+            seen.extend([lines("listing_feed", 2), lines("neighborhood_stats", 1)])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    feeder = threading.Thread(target=feed)
+    feeder.start()
+    outputs = jobs.analytics_app(spark, stream_envelopes(spark, src), run, "2 minutes")
+    feeder.join()
+    assert seen == [1, 2, 1]
+    assert set(outputs) == set(jobs.APP_OUTPUTS)
