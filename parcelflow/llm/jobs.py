@@ -12,6 +12,9 @@ SHARDS = [f"shard-{n:03d}" for n in range(256)]
 # Shares of all words that a training mix should have.
 TARGETS = {"good": 0.90, "poor": 0.08, "toxic": 0.02}
 TOXIC_FROM = 0.7
+# Text that one or two repeated lines must hold to be deleted. Short lines such as greetings or
+# closing brackets recur in texts that have nothing else in common.
+REPEATED_BYTES = 50
 
 
 def held_out(key: str = "doc_id"):
@@ -67,8 +70,9 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id, text, n_lines, n_removed``: documents without runs of lines seen before."""
-    return line_runs.without_repeated_lines(read_table(spark, folder, "documents"))
+    """``doc_id, text, n_lines, n_removed``: documents without lines seen before, unless these
+    are few and short."""
+    return line_runs.without_repeated_lines(read_table(spark, folder, "documents"), min_bytes=REPEATED_BYTES)
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -211,6 +211,39 @@ def test_repeated_lines_match_a_plain_search(spark):
     assert [got[i] for i in range(len(texts))] == want
 
 
+@pytest.mark.parametrize("least", [50, 12, 0])
+def test_short_runs_count_by_the_text_they_hold(spark, least):
+    long, half = "a line that alone holds more than fifty bytes of text", "half of what is needed here"
+    texts = corpus(9) + [long, f"top\n{long}\nend", f"{half}\n{half} too", f"x\n{half}\n{half} too\ny", f"u\n{half}\nv",
+                         "short", "short", "short\nother", "short\nother", "a\nshort\nb\nc", "", " ", long + "\n" + long]
+    seen, want = set(), []
+    for t in texts:
+        lines, gone, own = [x if x.strip() else "" for x in (t or "").split("\n")], set(), set()
+        for n in (1, 2, 3):
+            for i in range(len(lines) - n + 1):
+                run = tuple(lines[i:i + n])
+                held = sum(len(x.strip().encode()) for x in run)
+                if n < 3 and held < max(least, 1):
+                    if n < len(lines) or not held:
+                        continue
+                    run = ("whole", run)
+                if run in seen or run in own:
+                    gone.update(range(i, i + n))
+                own.add(run)
+        seen |= own
+        want.append(None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if i not in gone))
+    rows = line_runs.without_repeated_lines(frame(spark, texts), min_bytes=least).collect()
+    got = {r["doc_id"]: r["text"] for r in rows}
+    assert [got[i] for i in range(len(texts))] == want
+
+
+def test_line_job_deletes_long_single_lines_and_short_copies(spark, tmp_path):
+    long = "a line that alone holds more than fifty bytes of text"
+    frame(spark, [long, f"top\n{long}\nend", "short", "short", "a\nshort\nb"]).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r["text"] for r in jobs.deduplicated_lines(spark, str(tmp_path)).collect()}
+    assert [got[i] for i in range(5)] == [long, "top\nend", "short", "", "a\nshort\nb"]
+
+
 # Secrets. All keys and tokens below are made up for the test.
 
 def _asn1(tag, content):
