@@ -17,6 +17,8 @@ GRAM = 20
 BLOCK = 1_500_000
 # Snippets whose ranges are worked out at once.
 ROWS = 200_000
+# Documents in a file that one task sorts, about a block of text. Larger files are spread over tasks.
+CROWD = 15_000
 LAST = (1 << 63) - 1
 
 
@@ -58,17 +60,27 @@ def _files(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
 
 
 def _snippets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The text of each run of strings in the asked files. Runs in periodic text can be long; they are
+    cut so that all strings of a snippet overlap."""
+    span = length - GRAM + 1
     for batch in batches:
         files, orders, tags, starts, texts = [], [], [], [], []
         for order, tag, text, shared in zip(*(batch.column(c).to_pylist() for c in ("order", "tag", "text")),
                                             batch.column("files")):
             file, first, last = filed_windows(text or b"", length)
             hit = np.isin(file, shared.values.to_numpy())
-            files.append(file[hit])
-            starts.append(first[hit])
-            orders += [order] * int(hit.sum())
-            tags += [tag] * int(hit.sum())
-            texts += [text[a:b + length] for a, b in zip(first[hit].tolist(), last[hit].tolist())]
+            file, first, last = file[hit], first[hit], last[hit]
+            pieces = (last - first) // span + 1
+            if (pieces > 1).any():
+                piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                file, last = np.repeat(file, pieces), np.repeat(last, pieces)
+                first = np.repeat(first, pieces) + piece * span
+                last = np.minimum(last, first + span - 1)
+            files.append(file)
+            starts.append(first)
+            orders += [order] * len(file)
+            tags += [tag] * len(file)
+            texts += [text[a:b + length] for a, b in zip(first.tolist(), last.tolist())]
         if texts:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(files)), pa.array(orders, pa.int64()), pa.array(tags, pa.int64()),
@@ -136,6 +148,25 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield flush()
 
 
+def _spread_repeats(snippets: DataFrame, length: int) -> DataFrame:
+    """Removed ranges of snippets in files too large for one task, as ``(order, tag, range)``.
+
+    Distinct snippets are taken apart into their strings, and each string is grouped by itself to find
+    its smallest order. All strings of a snippet overlap, so those that repeat cover one range.
+    """
+    texts = snippets.groupBy("text").agg(F.min("order").alias("low"), F.max("order").alias("high"))
+    strings = texts.select("text", "low", "high", F.posexplode(F.expr(
+        f"transform(sequence(1, octet_length(text) - {length - 1}), i -> substring(text, i, {length}))")).alias("at", "string"))
+    owners = strings.groupBy("string").agg(F.min("low").alias("owner"), F.max("high").alias("latest")).where("owner < latest")
+    owned = (strings.join(owners.select("string", "owner"), "string").where("owner < high")
+             .groupBy("text").agg(F.collect_list(F.struct("at", "owner")).alias("owned")))
+    hits = F.filter("owned", lambda o: o["owner"] < F.col("order"))["at"]
+    return (snippets.join(owned, "text").select("order", "tag", F.col("start").cast("long").alias("start"), hits.alias("hits"))
+            .where("size(hits) > 0")
+            .select("order", "tag", F.shiftleft(F.col("start") + F.array_min("hits"), 32)
+                    .bitwiseOR(F.col("start") + F.array_max("hits") + length).alias("range")))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed, spans = [], [], []
@@ -178,7 +209,8 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
 
     Copies of whole texts are found first and take no part in the rest. Every other string is filed
     under its smallest hash. Files seen in one document only are dropped.
-    Those left are sorted by suffix, where equal strings are neighbours.
+    Those left are sorted by suffix, where equal strings are neighbours. The strings of a file that
+    very many documents share are grouped one by one instead, so that no task has to hold it.
     """
     # All joins of the texts below read exactly these columns, so Spark shuffles them only once.
     source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("order"),
@@ -189,15 +221,20 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
     fresh = (source.join(copied, "order", "left")
              .where(~F.coalesce(F.array_contains("copied", F.xxhash64("text")), F.lit(False))).select("order", "text"))
     everyone = Window.partitionBy("file")
-    shared = (fresh.mapInArrow(lambda b: _files(b, length), "file long, order long")
-              .select("file", "order", F.min("order").over(everyone).alias("low"), F.max("order").over(everyone).alias("high"))
-              .where("low < high").select("order", "file").repartition("order")
-              .groupBy("order").agg(F.collect_list("file").alias("files")))
-    snippets = (fresh.join(shared, "order").select("order", F.xxhash64("text").alias("tag"), "text", "files")
-                .mapInArrow(lambda b: _snippets(b, length), "file long, order long, tag long, start int, text binary")
-                .repartition("file").sortWithinPartitions("file", "order"))
-    ranges = (snippets.mapInArrow(lambda b: _repeats(b, length), "order long, tag long, range long")
-              .union(copies).repartition("order").groupBy("order", "tag").agg(F.collect_list("range").alias("ranges"))
+    filed = (fresh.mapInArrow(lambda b: _files(b, length), "file long, order long")
+             .select("file", "order", F.min("order").over(everyone).alias("low"), F.max("order").over(everyone).alias("high"),
+                     F.count(F.lit(1)).over(everyone).alias("n"))
+             .where("low < high"))
+
+    def snippets(files: DataFrame) -> DataFrame:
+        shared = files.select("order", "file").repartition("order").groupBy("order").agg(F.collect_list("file").alias("files"))
+        return (fresh.join(shared, "order").select("order", F.xxhash64("text").alias("tag"), "text", "files")
+                .mapInArrow(lambda b: _snippets(b, length), "file long, order long, tag long, start int, text binary"))
+
+    small = snippets(filed.where(F.col("n") <= CROWD)).repartition("file").sortWithinPartitions("file", "order")
+    large = snippets(filed.where(F.col("n") > CROWD)).select("order", "tag", "start", "text")
+    ranges = (small.mapInArrow(lambda b: _repeats(b, length), "order long, tag long, range long")
+              .union(_spread_repeats(large, length)).union(copies).repartition("order").groupBy("order", "tag").agg(F.collect_list("range").alias("ranges"))
               .groupBy("order").agg(F.map_from_entries(F.collect_list(F.struct("tag", "ranges"))).alias("by_text")))
     return (source.join(ranges, "order", "left")
             .select(F.nullif("order", F.lit(LAST)).cast(kind).alias("id"), "text",

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -179,6 +180,31 @@ def test_repeated_passages_match_a_plain_search(spark, monkeypatch, rows):
     assert [got[i] for i in range(len(texts))] == true_cut(texts)
 
 
+@pytest.mark.parametrize("crowd", [0, 5])
+def test_passages_in_very_many_documents_are_spread_over_tasks(spark, monkeypatch, crowd):
+    one_task = passages._repeats
+
+    def watched(batches, length):
+        files = Counter()
+
+        def counted():
+            for batch in batches:
+                files.update(batch.column("file").to_pylist())
+                assert max(files.values(), default=0) <= 2 * crowd
+                yield batch
+        yield from one_task(counted(), length)
+
+    monkeypatch.setattr(passages, "CROWD", crowd, raising=False)
+    monkeypatch.setattr(passages, "_repeats", watched)
+    rng = random.Random(3)
+    shared = prose(rng, 30)
+    texts = [prose(rng, 12) + " " + shared + " " + prose(rng, 12) for _ in range(40)]
+    texts += corpus(7) if crowd == 0 else []
+    got = {r[0]: (bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in
+           passages.without_repeated_passages(frame(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == true_cut(texts)
+
+
 def test_passages_of_rows_without_or_with_repeated_keys(spark):
     a, b = "p" * 30 + "q" * 40, "r" * 30 + "s" * 40
     rows = passages.without_repeated_passages(frame(spark, [a, a, b, b, None], [1, 1, 1, None, None])).collect()
