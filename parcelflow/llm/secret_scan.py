@@ -21,7 +21,9 @@ KINDS = ("assign", "access", "hex", "signed_token", "private_key")
 # Signed tokens begin with the encoding of '{"'. Encoded keys are ASN.1 sequences, whose first byte
 # is 30 in hexadecimal and gives M in base64, or begin with the encoding of "openssh-key-v1".
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M|b3Bl)[A-Za-z0-9+/]{39,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M|b3Bl)[A-Za-z0-9+/]{39,}")
+# The next line of a wrapped key, which may be indented or follow an escaped line break.
+NEXT_LINE = re.compile(r"[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*([A-Za-z0-9+/]+)")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{78,}")
 OPENSSH = b"openssh-key-v1\0"
 
@@ -79,6 +81,53 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def _key_size(data: bytes) -> int | None:
+    """Size in bytes of the key that starts ``data``, by its own lengths; 0 if none starts there, None
+    if an OpenSSH key has no end in it."""
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
+        for field in range(5):  # cipher, key derivation, its options, public key, private part
+            at += 4 * (field == 3)  # the number of keys, which is always 1
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+        return at if at <= len(data) else None
+    size, at = data[1], 2
+    if size >= 0x80:
+        at += size & 0x7F
+        size = int.from_bytes(data[2:at], "big")
+    return at + size if data[0] == 0x30 and data[at:at + 3] in (b"\2\1\0", b"\2\1\1") else 0
+
+
+def encoded_keys(text: str) -> list[tuple[int, int]]:
+    """Places of private keys in base64. A key ends where its own lengths say, whatever follows it."""
+    def taken(first: re.Match, most: float) -> tuple[str, int]:
+        """Up to ``most`` characters of base64 from a match on, over several lines, and their end."""
+        parts, count, end = [first[0]], len(first[0]), first.end()
+        while count < most and (line := NEXT_LINE.match(text, end)):
+            parts.append(line[1])
+            count, end = count + len(line[1]), line.end()
+        extra = max(count - most, 0)
+        joined = "".join(parts)
+        return (joined[:-extra], end - extra) if extra else (joined, end)
+
+    found, end = [], 0
+    for m in BASE64.finditer(text):
+        if m.start() < end:
+            continue
+        head = _decoded(m[0][:40])
+        if head.startswith(OPENSSH):
+            whole = taken(m, float("inf"))[0]
+            head = _decoded(whole[:len(whole) // 4 * 4])
+        size = _key_size(head)
+        if size == 0:
+            continue
+        need = float("inf") if size is None else -(-size * 4 // 3)
+        key, stop = taken(m, need)
+        if is_private_key(head if size is None else _decoded(key)):
+            end = stop + len(re.match("={0,2}", text[stop:stop + 2])[0])
+            found.append((m.start(), end))
+    return found
+
+
 def is_signed_token(text: str) -> bool:
     """Whether a dotted string is a signed token: a JSON header that names an algorithm, a JSON
     body and a signature."""
@@ -97,7 +146,7 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     found += [(m.start(), 3, m.end()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
-    found += [(m.start(), 4, m.end()) for m in BASE64.finditer(text) if is_private_key(_decoded(m[0]))]
+    found += [(start, 4, end) for start, end in encoded_keys(text)]
     found += [(m.start(), 4, m.end()) for m in HEX_KEY.finditer(text)
               if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
     return sorted(found)

@@ -297,6 +297,23 @@ def test_structures_are_confirmed_before_they_are_reported():
     assert secret_scan.secret_spans("é API_KEY = 'abcdefghijkl' AKIA" + "B" * 14) == [(2, 0, 25), (27, 1, 45)]
 
 
+def test_keys_end_where_their_length_says():
+    ed25519 = _asn1(0x30, _asn1(2, b"\0") + _asn1(0x30, _asn1(6, b"\x2b\x65\x70")) + _asn1(4, _asn1(4, bytes(range(32)))))
+    rsa = _asn1(0x30, _asn1(2, b"\0") + b"".join(_asn1(2, bytes([7] * n)) for n in (64, 3, 64, 32, 32, 32, 32, 32)))
+    ssh = b"openssh-key-v1\0" + b"".join(len(p).to_bytes(4, "big") + p for p in (b"none", b"none", b"")) + b"\0\0\0\1"
+    ssh += b"".join(len(p).to_bytes(4, "big") + p for p in (b"p" * 51, b"k" * 90))
+    assert len(ed25519) == 48
+    for data in (ed25519, rsa, ssh):
+        key = base64.b64encode(data).decode()
+        lines = [key[i:i + 64] for i in range(0, len(key), 64)]
+        for wrap in ("\n", "\r\n", "\n    ", "\\n", "\\r\\n"):
+            text = wrap.join(["-----BEGIN-----", *lines])
+            for after in ("", f"{wrap}host: x", f"{wrap}-----END-----"):
+                assert secret_scan.encoded_keys(text + after) == [(15 + len(wrap), len(text))]
+    key = base64.b64encode(ed25519).decode()
+    assert secret_scan.encoded_keys(f"{key}\n{key}\nhost") == [(0, 64), (65, 129)]
+
+
 def test_secrets_of_odd_rows(spark):
     rows = secret_scan.find_secrets(frame(spark, [None, "", "f" * 16, "f" * 15], [None, 1, 2, 2])).collect()
     assert sorted(len(r["spans"]) for r in rows) == [0, 0, 0, 1]
