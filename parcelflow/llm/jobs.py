@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import read_table
-from . import chat, contamination, lattice, line_runs, mixing, passages, secret_scan, sharding, simhash, toxicity
+from . import (chat, contamination, hard_negatives, hash_tree, lattice, line_runs, mixing, passages, repeated_runs, secret_scan, sharding,
+               simhash, toxicity)
 from .shared import materialized
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
@@ -107,3 +108,23 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, fingerprint, component_id``: groups of near-duplicate documents."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_proofs(docs: DataFrame, received: str = "text") -> DataFrame:
+    """``doc_id, leaf, subroot, root, proof_sha256, folded_root, verified``: the place of each document in the
+    hash tree of all, and whether its text in the column ``received`` is still the original one."""
+    values = ["doc_id", "source", "lang", "n_chars"]
+    found = hash_tree.proofs(docs, [*values, "text"], [*values, received])
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("steps", ""), 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def anchor_negatives(vectors: DataFrame) -> DataFrame:
+    """``anchor_id, positive_id, rank, negative_id, positive_score, negative_score``: hard negatives for
+    every hundredth vector."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, n_words, n_removed, kept_sha256``: runs of words that stand earlier in the corpus."""
+    found = repeated_runs.without_repeated_runs(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..session import shared_dir
 
@@ -26,6 +26,25 @@ def row_key(key: str, text: str) -> Column:
     return F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text"))
 
 
+def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """``rows`` with ``rank``, a row's place among those of equal ``group`` from 0 on, and ``total``,
+    how many these are. Null groups form one group.
+
+    The rows are sorted once across all tasks. Only counts of each task's rows are summed up, so a
+    group of any size is numbered by many tasks.
+    """
+    placed = materialized(rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+                          .withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    everyone = Window.partitionBy("_group")
+    parts = (placed.groupBy(F.col(group).alias("_group"), part.alias("_part"))
+             .agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+             .select("_group", "_part", F.sum("_n").over(everyone).alias("total"),
+                     (F.sum("_n").over(everyone.orderBy("_part")) - F.col("_n") - F.col("_first")).alias("_shift")))
+    return (placed.join(parts, (part == F.col("_part")) & placed[group].eqNullSafe(F.col("_group")))
+            .select(*rows.columns, (F.col("_at") + F.col("_shift")).alias("rank"), "total"))
+
+
 def meeting_groups(rows: DataFrame, keys: list[str], item: str, block: int) -> DataFrame:
     """Deal rows into bounded groups ``(keys, first, second)`` so that any two rows with equal
     ``keys`` meet in one group.
