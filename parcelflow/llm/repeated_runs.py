@@ -7,89 +7,75 @@ repeats such a run, one of its rolling ten-word windows hits the index.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+from .shared import stored
+from .word_runs import parts, scattered
 
 WORDS = 20
 LAST = (1 << 63) - 1
 
 
-class Text:
-    """The words of a text, and hashes of runs of them."""
-
-    def __init__(self, text: bytes | None):
-        self.words = (text or b"").split()
-        self.count = len(self.words)
-        self.ends = np.cumsum(np.fromiter(map(len, self.words), np.int64, self.count) + 1) - 1
-        self.starts = np.concatenate(([0], self.ends[:-1] + 1))
-        self.joined = b" ".join(self.words)
-
-    def blocks(self, size: int, step: int = 1) -> np.ndarray:
-        """Hashes of the runs of ``size`` words at every ``step``-th word. Their lowest 16 bits are zero:
-        48 bits tell blocks apart well enough to find hits, and take less room on the way."""
-        joined, digest = self.joined, xxhash.xxh64_intdigest
-        bounds = zip(self.starts[:max(self.count - size + 1, 0):step].tolist(), self.ends[size - 1::step].tolist())
-        return (np.array([digest(joined[a:b]) for a, b in bounds], np.uint64) >> np.uint64(16) << np.uint64(16)).view(np.int64)
-
-    def run(self, first: int, end: int, place: int = 0) -> bytes:
-        """A 128-bit hash of the words from ``first`` up to ``end``, and of a place among them."""
-        return xxhash.xxh3_128_digest(self.joined[self.starts[first]:self.ends[end - 1]], place)
-
-
-def surroundings(at: int, count: int, words: int) -> tuple[int, int]:
-    """The words that runs of ``words`` can take in if the block at ``at`` is the first whole block in them."""
-    return max(at - words // 2 + 1, 0), min(at + words, count)
-
-
-def _hashed(batches: Iterator[pa.RecordBatch], size: int, step: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [np.unique(Text(t).blocks(size, step)) for t in batch.column("text").to_pylist()]
-        row = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found or [np.zeros(0, np.int64)])), batch.column("order").take(row),
-                                          batch.column("tag").take(row)], ["block", "order", "tag"])
-
-
 def _surrounded(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Every hit with a hash of the words around it."""
+    """Every hit with a hash of the words around it: of all that runs of ``words`` words can take in if the
+    block that was hit is the first whole block in them."""
+    size = words // 2
+    for batch in batches:
+        for start, part in parts(batch.column("text").to_pylist()):
+            rows = batch.slice(start, len(part.counts))
+            at, block = part.blocks(size)
+            own = np.uint64(1) + part.text[at].astype(np.uint64)
+            keys = np.sort(scattered(own) ^ block)
+            hits = rows.column("hits")
+            owner = np.repeat(np.arange(1, len(hits) + 1, dtype=np.uint64), hits.value_lengths().fill_null(0).to_numpy())
+            shared = np.concatenate([keys[1:][keys[1:] == keys[:-1]], scattered(owner) ^ hits.flatten().to_numpy().view(np.uint64)])
+            hit = np.isin(scattered(own) ^ block, shared)
+            at, block = at[hit], block[hit]
+            text = part.text[at]
+            low, high = part.bounds[text], part.bounds[text + 1]
+            first, end = np.maximum(at - size + 1, low), np.minimum(at + words, high)
+            long = end - first >= words
+            at, block, text, low, first, end = (x[long] for x in (at, block, text, low, first, end))
+            run = scattered(part.runs(first, end) + (at - first).astype(np.uint64))
+            row = pa.array(text)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block.view(np.int64)), pa.array(run.view(np.int64)), rows.column("order").take(row), rows.column("tag").take(row),
+                 pa.array(first - low << 32 | end - low)], ["block", "run", "order", "tag", "place"])
+
+
+def _hashed(batches: Iterator[pa.RecordBatch], size: int, apart: bool) -> Iterator[pa.RecordBatch]:
+    """The blocks of ``size`` words of each text: all, or those that follow each other without overlap."""
     for batch in batches:
-        rows, blocks, runs, places = [], [], [], []
-        for i, (text, hits) in enumerate(zip(batch.column("text").to_pylist(), batch.column("hits"))):
-            text = Text(text)
-            own = text.blocks(words // 2)
-            known, counts = np.unique(own, return_counts=True)
-            shared = known[counts > 1]
-            if hits.is_valid:
-                shared = np.union1d(shared, hits.values.to_numpy())
-            for at in np.flatnonzero(np.isin(own, shared)).tolist():
-                first, end = surroundings(at, text.count, words)
-                if end - first >= words:
-                    rows.append(i)
-                    blocks.append(own[at])
-                    runs.append(text.run(first, end, at - first))
-                    places.append(first << 32 | end)
-        row = pa.array(rows, pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(blocks, pa.int64()), pa.array(runs, pa.binary()), batch.column("order").take(row), batch.column("tag").take(row),
-             pa.array(places, pa.int64())], ["block", "run", "order", "tag", "place"])
+        for start, part in parts(batch.column("text").to_pylist()):
+            rows = batch.slice(start, len(part.counts))
+            at, block = part.blocks(size)
+            if apart:
+                chosen = (at - part.bounds[part.text[at]]) % size == 0
+            else:  # in monotonous text every block equals the one before
+                chosen = np.concatenate([[True], (block[1:] != block[:-1]) | (part.text[at[1:]] != part.text[at[:-1]])])[:len(at)]
+            row = pa.array(part.text[at[chosen]])
+            yield pa.RecordBatch.from_arrays([pa.array(block[chosen].view(np.int64)), rows.column("order").take(row), rows.column("tag").take(row)],
+                                             ["block", "order", "tag"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Every window of ``words`` words in some stretches of a text."""
+    """Every window of ``words`` words in some stretches of a text, with a hash of 128 bits."""
     for batch in batches:
-        rows, runs, places = [], [], []
-        for i, (text, stretches) in enumerate(zip(batch.column("text").to_pylist(), batch.column("places").to_pylist())):
-            text = Text(text)
-            for at in sorted({at for s in stretches for at in range(s >> 32, (s & 0xFFFFFFFF) - words + 1)}):
-                rows.append(i)
-                runs.append(text.run(at, at + words))
-                places.append(at << 32 | at + words)
-        row = pa.array(rows, pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(runs, pa.binary()), batch.column("order").take(row), batch.column("tag").take(row),
-                                          pa.array(places, pa.int64())], ["run", "order", "tag", "place"])
+        for start, part in parts(batch.column("text").to_pylist()):
+            rows = batch.slice(start, len(part.counts))
+            places = rows.column("places").flatten().to_numpy()
+            low = np.repeat(part.bounds[:-1], rows.column("places").value_lengths().to_numpy())
+            first, count = (places >> 32) + low, (places & 0xFFFFFFFF) - (places >> 32) - words + 1
+            at = np.unique(np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum()))
+            text = part.text[at]
+            row, at_text = pa.array(text), at - part.bounds[text]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(part.runs(at, at + words, other).view(np.int64)) for other in (False, True)), rows.column("order").take(row),
+                 rows.column("tag").take(row), pa.array(at_text << 32 | at_text + words)], ["run", "check", "order", "tag", "place"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,19 +89,26 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.add.at(change, found >> 32, 1)
                 np.add.at(change, found & 0xFFFFFFFF, -1)
             stays = np.cumsum(change[:-1]) == 0
-            kept.append(b" ".join([words[i] for i in np.flatnonzero(stays).tolist()]).decode())
+            kept.append(b" ".join(words if stays.all() else [words[i] for i in np.flatnonzero(stays).tolist()]))
             counts.append(len(words))
             removed.append(len(words) - int(stays.sum()))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
                                          ["id", "kept", "n_words", "n_removed"])
 
 
-def _later(found: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The first place of each run, and all later places, both with ``keys, order, tag, place``."""
-    place = F.struct("order", "tag", "place")
-    first = found.groupBy(*keys).agg(F.min(place).alias("first"))
-    later = found.join(first, keys).where(place > F.col("first")).select("order", "tag", "place")
-    return first.select(*keys, "first.*"), later
+def _place() -> Column:
+    return F.struct("order", "tag", "place")
+
+
+def _first(found: DataFrame, keys: list[str]) -> DataFrame:
+    """The first place of each run."""
+    return found.groupBy(*keys).agg(F.min(_place()).alias("first"))
+
+
+def _later(found: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
+    """All places of runs but the first, gathered for each text."""
+    return (found.join(first, keys).where(_place() > F.col("first")).groupBy("order", "tag")
+            .agg(F.collect_set("place").alias("places")))
 
 
 def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS) -> DataFrame:
@@ -139,25 +132,24 @@ def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "tex
     source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("order"), F.hash(text).alias("tag"),
                          F.col(text).cast("binary").alias("text"))
 
-    def hashed(step: int) -> DataFrame:
-        return source.mapInArrow(lambda b: _hashed(b, size, step), "block long, order long, tag int")
+    def hashed(apart: bool) -> DataFrame:
+        return source.mapInArrow(lambda b: _hashed(b, size, apart), "block long, order long, tag int")
 
-    index = hashed(size).groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.min("order").alias("_order"), F.min("tag").alias("_tag"))
+    index = hashed(True).groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.min("order").alias("_order"), F.min("tag").alias("_tag"))
     me, indexed = F.struct("order", "tag"), F.struct(F.col("_order").alias("order"), F.col("_tag").alias("tag"))
     # A block that is indexed once tells its document of the hit; the others meet the index themselves.
-    hits = (hashed(1).join(index, "block").where((F.col("n") > 1) | (me != indexed))
-            .select("block", F.explode(F.when(F.col("n") > 1, F.array(me)).otherwise(F.array(me, indexed))).alias("d"))
-            .groupBy("d.order", "d.tag").agg(F.collect_set("block").alias("hits")))
-
-    def extended(places: DataFrame, how: str, step: Callable, schema: str) -> DataFrame:
-        return source.join(places, ["order", "tag"], how).mapInArrow(lambda b: step(b, words), schema)
-
-    around = extended(hits, "left", _surrounded, "block long, run binary, order long, tag int, place long")
-    first, whole = _later(around, ["block", "run"])
+    hits = stored(hashed(False).join(index, "block").where((F.col("n") > 1) | (me != indexed))
+                  .select("block", F.explode(F.when(F.col("n") > 1, F.array(me)).otherwise(F.array(me, indexed))).alias("d"))
+                  .groupBy("d.order", "d.tag").agg(F.collect_set("block").alias("hits")))
+    around = stored(source.join(hits, ["order", "tag"], "left")
+                    .mapInArrow(lambda b: _surrounded(b, words), "block long, run long, order long, tag int, place long"))
+    first = stored(_first(around, ["block", "run"]))
+    whole = stored(_later(around, first, ["block", "run"]))
     mixed = first.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("block")
-    edges = first.join(mixed, "block").groupBy("order", "tag").agg(F.collect_set("place").alias("places"))
-    _, single = _later(extended(edges, "inner", _windows, "run binary, order long, tag int, place long"), ["run"])
-    places = whole.union(single).groupBy("order", "tag").agg(F.collect_set("place").alias("places"))
+    edges = first.join(mixed, "block").groupBy("first.order", "first.tag").agg(F.collect_set("first.place").alias("places"))
+    windows = source.join(edges, ["order", "tag"]).mapInArrow(lambda b: _windows(b, words), "run long, check long, order long, tag int, place long")
+    single = _later(windows, _first(windows, ["run", "check"]), ["run", "check"])
+    places = whole.union(single).groupBy("order", "tag").agg(F.flatten(F.collect_list("places")).alias("places"))
     return (source.join(places, ["order", "tag"], "left")
             .select(F.nullif("order", F.lit(LAST)).cast(kind).alias("id"), "text", "places")
             .mapInArrow(_cut, f"id {kind}, kept string, n_words long, n_removed long")

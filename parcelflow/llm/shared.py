@@ -8,7 +8,7 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..session import shared_dir
+from ..session import run_dir, shared_dir
 
 
 def materialized(df: DataFrame) -> DataFrame:
@@ -20,6 +20,20 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table into the shared checkpoint folder and read again. Unlike ``materialized``,
+    it is compressed, and the shuffle files that it took are removed at once instead of some time
+    later, so that the steps of a large job don't add up on the executors' disks."""
+    spark, name = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, before = run_dir(spark, "corpus-step"), spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        df.select("*").write.parquet(path)
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def row_key(key: str, text: str) -> Column:
     """Identity of a row by its id and text. Rows that share an id but not a text stay apart, and
     rows without an id match themselves, since null fields of equal structs are equal."""
