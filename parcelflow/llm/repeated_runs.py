@@ -135,7 +135,8 @@ def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "tex
     def hashed(apart: bool) -> DataFrame:
         return source.mapInArrow(lambda b: _hashed(b, size, apart), "block long, order long, tag int")
 
-    index = hashed(True).groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.min("order").alias("_order"), F.min("tag").alias("_tag"))
+    # Tables that are stored first are joined as they are, so Spark can split very common blocks over tasks.
+    index = stored(hashed(True).groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.min("order").alias("_order"), F.min("tag").alias("_tag")))
     me, indexed = F.struct("order", "tag"), F.struct(F.col("_order").alias("order"), F.col("_tag").alias("tag"))
     # A block that is indexed once tells its document of the hit; the others meet the index themselves.
     hits = stored(hashed(False).join(index, "block").where((F.col("n") > 1) | (me != indexed))
