@@ -96,6 +96,11 @@ class Decoded(NamedTuple):
     rejects: DataFrame
 
 
+def column_type(field: Field) -> str:
+    """The SQL type of a field's column."""
+    return _SQL_TYPES[field.kind]
+
+
 def typed_columns(fields: tuple[Field, ...]) -> list[str]:
     return [f.column for f in fields] + ["partition", "offset"]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cdc
+from ..operators import cdc, history
 from ..session import run_dir, prepare
 from ..sources.sinks import append_table, commit_version, read_current
 from ..sources.tables import CHANGE_MESSAGES, SNAPSHOTS, read_table, table_path
@@ -79,3 +79,8 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each change of a property's exported price."""
     return cdc.price_history(snapshots(spark, folder))
+
+
+def row_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every user, order and product with the period in which it was valid."""
+    return history.row_history(change_messages(spark, folder))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import features as ft
+from ..operators import features as ft, history, nearby, timeline
 from ..session import run_dir, prepare
 from ..sources import sinks
 from ..sources import tables as tb
@@ -131,3 +131,27 @@ def market_position_approx(spark: SparkSession, folder: str,
                            as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Neighborhood and city price percentiles per listing, within one percentage point."""
     return _at(ft.approx_percentiles(feature_set(spark, folder, [as_of]).position()))
+
+
+def comparable_listings(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, k: int = 5) -> DataFrame:
+    """The nearest active listings of the same type for each active listing, with their prices."""
+    found = feature_set(spark, folder, [as_of])
+    return nearby.comparable_listings(found.pop, found.prices(), k)
+
+
+def price_change_response(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Views of a property in the week before and after each of its price changes."""
+    found = feature_set(spark, folder, [as_of])
+    return timeline.price_change_response(found.changes, found.interactions, as_of)
+
+
+def favorite_price_alerts(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Favorites whose price moved by more than ten percent since their user marked them."""
+    found = feature_set(spark, folder, [as_of])
+    return timeline.favorite_price_alerts(found.interactions, found.changes, found.priced, as_of)
+
+
+def snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Active listings per neighborhood in each export of the listing table, and their weekly change."""
+    prepare(spark)
+    return history.snapshot_inventory(tb.read_table(spark, folder, tb.LISTING_SNAPSHOTS), tb.read_table(spark, folder, tb.NEIGHBORHOODS))

@@ -7,6 +7,7 @@ sinks hold.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -14,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import report as rp
 from ..operators.decode import ARRIVAL
 from ..session import run_dir, prepare
-from ..sources.tables import CHANGE_MESSAGES, ESTATE_MESSAGES, table_path
+from ..sources.sinks import read_current
+from ..sources.tables import (CHANGE_MESSAGES, ESTATE_MESSAGES, INTERACTIONS, LISTINGS, NEIGHBORHOODS, PRICE_CHANGES, read_table,
+                              table_path)
 from ..sources.topics import (EVENT_TOPICS, INTERACTION_TOPIC, MARKET_EVENT_TOPIC, PRICE_CHANGE_TOPIC,
                               read_envelopes)
-from ..streaming import jobs
+from ..streaming import feature_store, jobs
 from . import events
 
 
 # How long windows wait for late arrivals. A stored topic is read in one batch, so nothing is late.
 DELAY = "2 minutes"
+FEATURES_AS_OF = dt.datetime(2026, 3, 31)
 LANDED = "key string, value string, partition int, offset bigint, timestamp timestamp"
 EVENT_LOG = ("table_name string, operation string, record_id string, data string, "
              "timestamp_ms bigint, processing_time timestamp")
@@ -152,3 +156,11 @@ def processing_time_analytics(spark: SparkSession, folder: str) -> DataFrame:
     return (rp.report_lines(stats, rp.NEIGHBORHOOD_STATS)
             .unionByName(rp.report_lines(hot, rp.HOT_PROPERTY))
             .unionByName(rp.report_lines(trends, rp.MARKET_TREND)))
+
+
+def live_feature_store(spark: SparkSession, folder: str, as_of: dt.datetime = FEATURES_AS_OF) -> DataFrame:
+    """The property features at ``as_of`` after the event topics have been merged into the stored tables."""
+    run = _run(spark, "feature-store")
+    base = {name: read_table(spark, folder, name) for name in (LISTINGS, PRICE_CHANGES, INTERACTIONS, NEIGHBORHOODS)}
+    paths = feature_store.keep_features(spark, table_path(folder, ESTATE_MESSAGES), run, base, as_of)
+    return read_current(spark, paths[feature_store.FEATURES])

@@ -16,6 +16,7 @@ INTERACTIONS = "property_interactions"
 ESTATE_MESSAGES = "estate_messages"
 CHANGE_MESSAGES = "change_messages"
 SNAPSHOTS = "property_snapshots"
+LISTING_SNAPSHOTS = "listing_snapshots"
 
 
 def table_path(folder: str, name: str) -> str:
