@@ -29,7 +29,7 @@ def nearest(points: DataFrame, group: str, key: str, k: int, latitude: str = "la
 
     Work is done for places, not points: of all points at one place only the ``k + 1`` smallest keys can be
     anyone's neighbours. Each place looks for the smallest cell around it that holds ``k + 1`` of these. Its
-    neighbours can't be further away than that cell is wide, so they lie in the 27 cells around it that are
+    neighbours can't be further away than that cell's diagonal, so they lie in the 27 cells around it that are
     twice as large. A point is looked up by a bounded number of places on each level.
     """
     lat, lon = F.radians("lat"), F.radians("lon")
@@ -44,13 +44,16 @@ def nearest(points: DataFrame, group: str, key: str, k: int, latitude: str = "la
     every = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level")
     filed = (few.select("*", every).withColumns({f"c{a}": _cell(F.col("level"), a) for a in "xyz"}))
     full = filed.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > k).select(*cell)
+    smallest = F.coalesce(F.max(F.when(F.col("full"), F.col("level"))), F.lit(0))
     places = (filed.select(*place, "x", "y", "z", *cell[1:]).distinct().join(full.withColumn("full", F.lit(True)), cell, "left")
-              .groupBy(*place, "x", "y", "z").agg(F.greatest(F.coalesce(F.max(F.when(F.col("full"), F.col("level"))), F.lit(0)) - 1, F.lit(0)).alias("level")))
+              .groupBy(*place, "x", "y", "z").agg(F.greatest(smallest - 1, F.lit(0)).alias("level"),
+                                                  F.when(smallest > 0, F.pow(F.lit(2.0), 1 - smallest) * 1.7321 + 1e-6).otherwise(3.0).alias("reach")))
     for a in "xyz":
         own = _cell(F.col("level"), a)
         places = places.withColumn(f"c{a}", F.explode(F.array(own - 1, own, own + 1)))
-    found = (places.select(*cell, F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
-             .join(filed.select(*cell, "key", "lat", "lon"), cell)
+    straight = sum((F.pow(F.col(a) - F.col(f"_{a}"), F.lit(2)) for a in "xyz"), F.lit(0.0))
+    found = (places.withColumnsRenamed({c: f"_{c}" for c in ("lat", "lon", "x", "y", "z")})
+             .join(filed.select(*cell, "key", "lat", "lon", "x", "y", "z"), cell).where(straight <= F.col("reach") * F.col("reach"))
              .select("grp", "_lat", "_lon", F.col("key").alias("neighbour"),
                      F.round(distance_m(F.col("_lat"), F.col("_lon"), F.col("lat"), F.col("lon"))).cast("long").alias("distance_m")))
     closest = Window.partitionBy("grp", "_lat", "_lon").orderBy("distance_m", "neighbour")
