@@ -26,6 +26,12 @@ from . import events
 
 # How long windows wait for late arrivals. A stored topic is read in one batch, so nothing is late.
 DELAY = "2 minutes"
+_CHANGE = ("price decimal(10,2), created_at timestamp_ntz, updated_at timestamp_ntz, operation string, ts_ms bigint, "
+           "partition int, offset bigint")
+ORDER_CHANGES = f"id bigint, user_id bigint, product_name string, quantity int, status string, {_CHANGE}"
+PRODUCT_CHANGES = f"id bigint, name string, category string, stock_quantity int, {_CHANGE}"
+CHANGE_COLUMNS = ["table_name", "id", "user_id", "product_name", "quantity", "name", "category", "stock_quantity", "price", "status",
+                  "created_at", "updated_at", "operation", "ts_ms", "partition", "offset"]
 FEATURES_AS_OF = dt.datetime(2026, 3, 31)
 LANDED = "key string, value string, partition int, offset bigint, timestamp timestamp"
 EVENT_LOG = ("table_name string, operation string, record_id string, data string, "
@@ -158,6 +164,14 @@ def processing_time_analytics(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(rp.report_lines(trends, rp.MARKET_TREND)))
 
 
+def typed_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Order and product changes as typed rows; columns of the other table are null."""
+    paths = jobs.typed_changes(spark, table_path(folder, CHANGE_MESSAGES), _run(spark, "typed-changes"))
+    orders, products = (jobs.stored(spark, paths[name], schema).withColumn("table_name", F.lit(name))
+                        for name, schema in (("orders", ORDER_CHANGES), ("products", PRODUCT_CHANGES)))
+    return orders.unionByName(products, allowMissingColumns=True).select(*CHANGE_COLUMNS)
+
+
 def live_feature_store(spark: SparkSession, folder: str, as_of: dt.datetime = FEATURES_AS_OF) -> DataFrame:
     """The property features at ``as_of`` after the event topics have been merged into the stored tables."""
     run = _run(spark, "feature-store")

@@ -246,6 +246,19 @@ def user_change_log(spark: SparkSession, source: str | DataFrame, run: RunFolder
     return log, rejects
 
 
+def typed_changes(spark: SparkSession, source: str | DataFrame, run: RunFolder) -> dict[str, str]:
+    """Append order and product changes to a typed table each, from the earliest offset, once each;
+    unreadable messages go to a quarantine table with their reason."""
+    prepare(spark)
+    readers = {"orders": cdc.typed_orders, "products": cdc.typed_products}
+    paths = {name: run.out(f"{name}_changes") for name in readers} | {"quarantine": run.out("change_rejects")}
+    outputs = {paths[name]: lambda b, read=read: cdc.typed_log(read(b).rows) for name, read in readers.items()}
+    outputs[paths["quarantine"]] = lambda b: cdc.typed_orders(b).rejects.unionByName(cdc.typed_products(b).rejects)
+    run.run(stream_envelopes(spark, source, CHANGE_TOPICS[1:]).writeStream.foreachBatch(rn.idempotent_batch_writer(outputs))
+            .option("checkpointLocation", run.checkpoint("typed_changes")))
+    return paths
+
+
 # Typed landing of all event topics --------------------------------------------------------
 
 def land_typed_events(spark: SparkSession, source: str | DataFrame, run: RunFolder) -> dict[str, str]:

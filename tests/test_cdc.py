@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,10 @@ from pyspark.sql import functions as F
 
 from parcelflow.operators import cdc
 from parcelflow.plans import changes, streams
+from parcelflow.sources.tables import CHANGE_MESSAGES, table_path
 from parcelflow.sources.topics import ENVELOPE
+from parcelflow.streaming import jobs
+from parcelflow.streaming.jobs import RunFolder
 from tests.support import assert_same_rows, folder
 
 NOW = 1_800_000_000_000
@@ -131,3 +135,33 @@ def test_change_rates_count_dated_messages(spark):
     rates = changes.change_rates(spark, folder("odd"))
     dated = changes.normalized_changes(spark, folder("odd"), now_ms=0).where(F.col("timestamp_ms") > 0)
     assert rates.agg(F.sum("changes")).first()[0] == dated.count()
+
+
+def test_prices_are_rounded_once_and_times_are_whole(spark):
+    # Made-up order images; each price and time is followed by what it should give.
+    cases = [('1.00499999999', "2026-03-01 08:00:00", Decimal("1.00")), ('1.005', "2026-03-01 08:00:00.123456789", Decimal("1.01")),
+             ('"2.675"', "2026-03-01 08:00:00.5", Decimal("2.68")), ("7", "2026-03-01 08:00:00", Decimal("7.00")),
+             ("1e2", "2026-03-01 08:00:00", Decimal("100.00")), ("123456789", "2026-03-01 08:00:00", None), ("1", "2026", None), ("1", "2026-03-01", None)]
+    rows = [("cdc.public.orders", str(i), f'{{"id": {i}, "price": {price}, "created_at": "{at}"}}', 0, i, dt.datetime(2026, 3, 1))
+            for i, (price, at, _) in enumerate(cases)]
+    typed = cdc.typed_orders(spark.createDataFrame(rows, ENVELOPE))
+    assert {r["id"]: r["price"] for r in typed.rows.collect()} == {i: want for i, (_, _, want) in enumerate(cases) if want is not None}
+    assert {r["offset"]: r["reason"] for r in typed.rejects.collect()} == {i: "bad_value" for i, (_, _, want) in enumerate(cases) if want is None}
+    assert {r["created_at"] for r in typed.rows.collect() if r["id"] == 1} == {dt.datetime(2026, 3, 1, 8, 0, 0, 123456)}
+
+
+@pytest.mark.parametrize("data", ["odd", "sf0.01"])
+def test_typed_changes_account_for_every_message(spark, tmp_path, data):
+    source = table_path(folder(data), CHANGE_MESSAGES)
+    run = RunFolder(spark, str(tmp_path))
+    paths = jobs.typed_changes(spark, source, run)
+    counts = {name: spark.read.parquet(path).count() for name, path in paths.items()}
+    assert jobs.typed_changes(spark, source, run) == paths
+    assert {name: spark.read.parquet(path).count() for name, path in paths.items()} == counts
+    sent = spark.read.parquet(source).where("value is not null and topic <> 'cdc.public.users'")
+    assert sum(counts.values()) == sent.count() and counts["quarantine"] > 0
+    got = streams.typed_changes(spark, folder(data))
+    raw = {(m["topic"].rsplit(".")[-1], m["partition"], m["offset"]): m["value"] for m in sent.collect()}
+    for r in got.collect():
+        image = json.loads(raw[r["table_name"], r["partition"], r["offset"]])
+        assert (r["id"], r["operation"], r["name"], r["status"]) == tuple(image.get(k) for k in ("id", "__op", "name", "status"))
