@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import features as ft, history, nearby, timeline
-from ..session import run_dir, prepare
+from ..operators import estimates, features as ft, history, nearby, timeline
+from ..session import prepare, run_dir, shared_dir
 from ..sources import sinks
 from ..sources import tables as tb
 
@@ -151,6 +151,13 @@ def favorite_price_alerts(spark: SparkSession, folder: str, as_of: dt.datetime =
     return timeline.favorite_price_alerts(found.interactions, found.changes, found.priced, as_of)
 
 
+def listing_price_estimates(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What each active listing should cost, learned from the prices of the others."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return estimates.price_estimates(feature_set(spark, folder, [as_of]).priced)
+
+
 def snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Active listings per neighborhood in each export of the listing table, and their weekly change."""
     prepare(spark)
