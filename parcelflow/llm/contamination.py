@@ -84,20 +84,9 @@ def _runs(text: bytes | None, spans: list[int], known: np.ndarray) -> tuple[int,
                         for a, b in zip(np.flatnonzero(covered == 1).tolist(), np.flatnonzero(covered == -1).tolist())]
 
 
-def contaminated_words(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
-                       item_key: str = "item_id", item_text: str = "text", window: int = 13,
-                       shingle: int = 5) -> DataFrame:
-    """Count the words of each document that lie in a passage of ``window`` words of an item.
-
-    Returns one row per document: ``key``, ``n_words``, ``n_hit`` (words inside any occurrence of a
-    window), ``n_items`` and ``items`` (sorted ids, as text, of items with occurring windows). Null
-    and empty texts have no words. Items without words match nothing, items without an id count
-    as hits but are not named, and repeated rows get equal results.
-
-    A window can only occur where its rarest shingle does, so documents and windows are joined on
-    that one alone. The place of the shingle in both must leave room for the whole window, and the
-    words there must then equal the window's.
-    """
+def _scanned_rows(docs: DataFrame, items: DataFrame, key: str, text: str, item_key: str, item_text: str, window: int,
+                  shingle: int) -> DataFrame:
+    """``contaminated_words`` with ``_row``, the identity of a row, in place of its key."""
     windows = materialized(item_windows(items, item_key, item_text, window, shingle))
     shingles = window_shingles(windows)
     spans = [r["span"] for r in windows.select("span").distinct().collect()]  # at most ``shingle`` values
@@ -147,19 +136,39 @@ def contaminated_words(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
              .groupBy("_row").agg(F.sort_array(F.collect_set("item")).alias("items")))
     none = F.array().cast("array<string>")
     return (scanned.select("_row", "n_words").join(hits, "_row", "left").join(named, "_row", "left")
-            .select(F.col("_row.id").alias(key), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+            .select("_row", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.size(F.coalesce("items", none)).cast("long").alias("n_items"),
                     F.coalesce("items", none).alias("items")))
 
 
+def contaminated_words(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
+                       item_key: str = "item_id", item_text: str = "text", window: int = 13,
+                       shingle: int = 5) -> DataFrame:
+    """Count the words of each document that lie in a passage of ``window`` words of an item.
+
+    Returns one row per document: ``key``, ``n_words``, ``n_hit`` (words inside any occurrence of a
+    window), ``n_items`` and ``items`` (sorted ids, as text, of items with occurring windows). Null
+    and empty texts have no words. Items without words match nothing, items without an id count
+    as hits but are not named, and repeated rows get equal results.
+
+    A window can only occur where its rarest shingle does, so documents and windows are joined on
+    that one alone. The place of the shingle in both must leave room for the whole window, and the
+    words there must then equal the window's.
+    """
+    found = _scanned_rows(docs, items, key, text, item_key, item_text, window, shingle)
+    return found.select(F.col("_row.id").alias(key), "n_words", "n_hit", "n_items", "items")
+
+
 def is_contaminated() -> Column:
     """Whether hits make up at least a twentieth of a document's words."""
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
-                         **settings) -> DataFrame:
-    """``docs`` without contaminated documents; all columns and rows without a key stay."""
-    found = contaminated_words(docs, items, key, text, **settings).where(is_contaminated())
-    found = found.select(F.col(key).alias("_found")).distinct()
-    return docs.join(found, docs[key] == found["_found"], "left_anti")
+                         item_key: str = "item_id", item_text: str = "text", window: int = 13, shingle: int = 5) -> DataFrame:
+    """``docs`` without contaminated documents. All columns stay, and so do rows without a key and other
+    texts under the key of a contaminated one."""
+    found = (_scanned_rows(docs, items, key, text, item_key, item_text, window, shingle)
+             .where(is_contaminated() & F.col("_row.id").isNotNull()).select(F.col("_row").alias("_found")).distinct())
+    own = F.struct(docs[key].alias("id"), F.xxhash64(docs[text]).alias("text"))
+    return docs.join(found, own == found["_found"], "left_anti")

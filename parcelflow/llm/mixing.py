@@ -46,11 +46,16 @@ def domains_of(model: PipelineModel | list[str]) -> list[str]:
     return model.stages[0].labels if isinstance(model, PipelineModel) else model
 
 
+def packed(rows: DataFrame) -> Column:
+    """A whole row as one value, so that its columns can't clash with those that are added."""
+    return F.struct(*[F.col(f"`{c}`") for c in rows.columns])
+
+
 def with_membership(docs: DataFrame, model: PipelineModel | list[str], text: str = "text") -> DataFrame:
     """Add ``tokens`` (number of words) and ``membership``, the chance of each domain in the order
     of ``domains_of(model)``. Columns of these names are replaced."""
-    kept = [c for c in docs.columns if c.lower() not in ("tokens", "membership")]
-    split = docs.select(*kept, _words(text).alias("_words"))
+    kept = [F.col(f"_in.`{c}`") for c in docs.columns if c.lower() not in ("tokens", "membership")]
+    split = docs.select(packed(docs).alias("_in"), _words(text).alias("_words"))
     tokens = F.size("_words").cast("long").alias("tokens")
     if not isinstance(model, PipelineModel):
         return split.select(*kept, tokens, F.array(*[F.lit(1.0) for _ in model]).cast("array<double>").alias("membership"))
@@ -103,9 +108,19 @@ def with_copies(members: DataFrame, prices: list[float], key: str = "doc_id") ->
     return found.withColumn("copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
 
 
+def scored_rows(docs: DataFrame, model: PipelineModel | list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every row as ``(row, key, tokens, membership)``, with its columns packed into ``row``."""
+    whole = docs.select(packed(docs).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    return with_membership(whole, model).drop("text")
+
+
+def repeated(scored: DataFrame, prices: list[float]) -> DataFrame:
+    """The rows of ``scored_rows``, each as often as its rate asks or left out, with their own columns."""
+    copies = F.array_repeat(F.lit(0), F.col("copies"))
+    return with_copies(scored, prices, "key").select("row", F.explode(copies)).select("row.*")
+
+
 def mixed(docs: DataFrame, model: PipelineModel | list[str], prices: list[float], key: str = "doc_id",
           text: str = "text") -> DataFrame:
-    """``docs`` with every row repeated as often as its rate asks, or left out; same columns."""
-    copies = with_copies(with_membership(docs, model, text), prices, key)
-    return (copies.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-            .select(*[c for c in docs.columns]))
+    """``docs`` with every row repeated as often as its rate asks, or left out; same columns and values."""
+    return repeated(scored_rows(docs, model, key, text), prices)

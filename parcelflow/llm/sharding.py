@@ -49,9 +49,9 @@ def assign_shards(rows: DataFrame, shards: list[str], key: str = "doc_id", out:
     are placed. Rows without a key have nothing to keep together and are spread by their other
     columns. The table is broadcast: placement is one lookup, without a shuffle.
     """
-    rest = [F.col(c) for c, kind in rows.dtypes if c != key and "map<" not in kind and kind != "variant"]
-    hashed = F.when(F.col(key).isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(*rest) if rest else F.lit(0).cast("long"))
+    rest = [rows[f"`{c}`"] for c, kind in rows.dtypes if c != key and "map<" not in kind and kind != "variant"]
+    hashed = F.when(rows[key].isNotNull(), F.xxhash64(rows[key])).otherwise(F.xxhash64(*rest) if rest else F.lit(0).cast("long"))
     kept = [c for c in rows.columns if c.lower() != out.lower()]
-    placed = rows.withColumn("_slot", F.pmod(hashed, F.lit(slots)).cast("int"))
-    return (placed.join(F.broadcast(lookup(rows.sparkSession, shards, slots)), "_slot")
-            .select(*kept, F.col("_shard").alias(out)))
+    table = F.broadcast(lookup(rows.sparkSession, shards, slots))
+    placed = rows.join(table, F.pmod(hashed, F.lit(slots)).cast("int") == table["_slot"])
+    return placed.select(*[rows[f"`{c}`"] for c in kept], table["_shard"].alias(out))

@@ -108,6 +108,18 @@ def fingerprint_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     return groups.mapInArrow(lambda batches: _linked(batches, max_bits), "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, key: str, text: str, shingle: int, max_bits: int) -> DataFrame:
+    """Rows ``(_key, _text, fingerprint, group, component_id)``, where ``_text`` is a hash of the text and
+    ``group`` tells groups apart even if rows repeat a key."""
+    marked = materialized(docs.select(F.col(key).cast("long").alias("_key"), F.xxhash64(text).alias("_text"),
+                                      fingerprint(F.col(text), shingle).alias("fingerprint")))
+    classes = marked.groupBy("fingerprint").agg(F.min("_key").alias("low")).withColumn("node", F.col("fingerprint"))
+    groups = components(fingerprint_links(classes, max_bits))
+    named = classes.join(groups, "node", "left").select("fingerprint", "low", F.coalesce("component", "node").alias("group"))
+    lowest = named.groupBy("group").agg(F.min("low").alias("component_id"))
+    return marked.join(named.join(lowest, "group").drop("low"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
                     max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked by up to ``max_bits`` differing bits.
@@ -118,20 +130,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     blank texts have fingerprint 0 and are linked like any other. Rows without a key follow their
     fingerprint but never name a group; one made of such rows alone has a null ``component_id``.
     """
-    marked = materialized(docs.select(F.col(key).cast("long").alias("_key"), fingerprint(F.col(text), shingle).alias("fingerprint")))
-    classes = marked.groupBy("fingerprint").agg(F.min("_key").alias("node"))
-    groups = components(fingerprint_links(classes.where("node is not null"), max_bits))
-    named = classes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(named, "fingerprint").select(F.col("_key").alias(key), "fingerprint", "component_id")
+    return _grouped(docs, key, text, shingle, max_bits).select(F.col("_key").alias(key), "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
                             max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest key.
 
-    All columns stay. Of rows that repeat a key one stays; rows without a key all stay.
+    All columns stay. Of rows that share key and text one stays; of different texts under one key, each
+    counts as a document of its own. Rows without a key all stay.
     """
-    found = near_duplicates(docs, key, text, shingle, max_bits)
-    extra = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_extra")).distinct()
-    kept = docs.join(extra, docs[key] == extra["_extra"], "left_anti")
-    return kept.where(F.col(key).isNotNull()).dropDuplicates([key]).union(kept.where(F.col(key).isNull()))
+    row = F.struct(F.col("_key").alias("id"), F.col("_text").alias("text"))
+    first = (_grouped(docs, key, text, shingle, max_bits).where("_key is not null")
+             .groupBy("group").agg(F.min(row).alias("_first")).select("_first"))
+    own = F.struct(docs[key].cast("long").alias("id"), F.xxhash64(docs[text]).alias("text"))
+    kept = docs.join(first, own == first["_first"], "left_semi").dropDuplicates([key, text])
+    return kept.union(docs.where(F.col(key).isNull()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 # set the thresholds. Longer documents are left out of the sample, so its size is bounded.
 SAMPLE_ROWS = 12_000
 SAMPLE_CHARS = 20_000
+# Windows of ordinary text from which the common part of the dictionaries is trained; more don't improve it.
+SAMPLE_WINDOWS = 30_000
 WINDOW = 128
 LEVEL = 7
 ORDINARY_BYTES = 30_000
@@ -28,13 +30,19 @@ WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries of ordinary and toxic text, and the weights that turn gains into a score."""
+    """Dictionaries of ordinary and toxic text, the weights that turn gains into a score, and the scores of
+    labelled clean texts that gave no dictionary, in ascending order."""
 
     ordinary: bytes
     toxic: bytes
     center: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
+    clean: np.ndarray
+
+    def cut(self, loss: float) -> float:
+        """The score from which a text is rejected if a share ``loss`` of clean texts may be lost with them."""
+        return float(np.quantile(self.clean, 1 - loss)) + 1e-9 if len(self.clean) else 1.0
 
     def score(self, features: np.ndarray) -> np.ndarray:
         inputs = np.column_stack([np.ones(len(features)), (features - self.center) / self.scale])
@@ -78,8 +86,9 @@ def _contexts(texts: list[str], among: set[bytes] | None = None) -> Counter[byte
         for before, w in zip([b"", *words], words):
             word = b" " + w + b" "
             parts = [p for p in (word, *(word[:n] for n in range(6, len(word)))) if among is None or p in among]
-            if parts and (before, w) not in seen:
-                seen.add((before, w))
+            context = hash((before, w))  # the words themselves would take several times the memory
+            if parts and context not in seen:
+                seen.add(context)
                 found.update(parts)
     return found
 
@@ -114,7 +123,7 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     """
     even = list(zip(texts, labels))[::2]
     toxic, ordinary = ([t for t, y in even if y == label] for label in (1, 0))
-    samples = list(islice((w for t in ordinary for w in windows(t)), 30_000))
+    samples = list(islice((w for t in ordinary for w in windows(t)), SAMPLE_WINDOWS))
     try:
         common = zstandard.train_dictionary(32_768, samples, k=64, d=8).as_bytes()
     except zstandard.ZstdError:  # too few or too uniform samples: take the texts themselves
@@ -126,12 +135,13 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     features = np.array([gains(t, pair) for t in odd])
     center, scale = features.mean(axis=0), features.std(axis=0) + 1e-6
     weights = _logistic(np.column_stack([np.ones(len(features)), (features - center) / scale]), answers)
-    return ToxicityModel(common, typical, center, scale, weights)
+    model = ToxicityModel(common, typical, center, scale, weights, np.zeros(0))
+    return replace(model, clean=np.sort(model.score(features[answers == 0])) if texts[1::2] else np.zeros(0))
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
         rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Fit a model on the documents of at most ``rows`` labelled keys.
+    """Fit a model on the documents of at most ``rows`` labelled keys that are no longer than ``SAMPLE_CHARS``.
 
     Rows without a text or a label of 0 or 1 are no examples. Without any example, every text gets
     the same score.
@@ -142,11 +152,13 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
               .where(F.length("_text") <= SAMPLE_CHARS).join(F.broadcast(chosen), "_key")
               .select("_text", "_label", F.xxhash64("_key").alias("_order")).collect())
     sample.sort(key=lambda r: (r["_order"], r["_text"]))
-    return train([r["_text"] for r in sample], [r["_label"] for r in sample])
+    texts, answers = [r["_text"] for r in sample], [r["_label"] for r in sample]
+    del sample
+    return train(texts, answers)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """Score of whole texts between 0 and 1; higher means toxic. Null and empty texts get the score
+    """Score of whole texts of any length between 0 and 1; higher means toxic. Null and empty texts get the score
     of a text on which neither dictionary saves anything."""
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
