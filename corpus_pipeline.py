@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from parcelflow.llm import contamination, jobs, mixing, sharding, simhash, toxicity
-from parcelflow.llm.shared import materialized
+from parcelflow.llm.shared import stored
 from parcelflow.session import run_dir
 from parcelflow.sources.tables import read_table
 
 
+# Share of clean documents that may be lost along with the toxic ones.
+CLEAN_LOSS = 0.05
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity classifier doesn't reject."""
+    """Documents that the toxicity classifier doesn't reject. It rejects from the score on that all but
+    ``CLEAN_LOSS`` of the labelled clean documents stay below."""
     model = jobs.toxicity_model(docs, read_table(spark, folder, "labels"))
-    return docs.where(toxicity.toxicity(F.col("text"), model) < jobs.TOXIC_FROM)
+    return docs.where(toxicity.toxicity(F.col("text"), model) < model.cut(CLEAN_LOSS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,8 +35,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that words are shared between domains as intended. Good
     documents are in demand and stay; poor and toxic ones are thinned out."""
     model = mixing.train_domains(docs, jobs.labelled_domains(read_table(spark, folder, "labels")))
-    members = materialized(mixing.with_membership(docs, model).select("tokens", "membership"))
-    return mixing.mixed(docs, model, mixing.fit_rates(members, jobs.domain_targets(model)))
+    scored = stored(mixing.scored_rows(docs, model))
+    return mixing.repeated(scored, mixing.fit_rates(scored, jobs.domain_targets(model)))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
