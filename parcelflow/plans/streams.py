@@ -20,7 +20,7 @@ from ..sources.tables import (CHANGE_MESSAGES, ESTATE_MESSAGES, INTERACTIONS, LI
                               table_path)
 from ..sources.topics import (EVENT_TOPICS, INTERACTION_TOPIC, MARKET_EVENT_TOPIC, PRICE_CHANGE_TOPIC,
                               read_envelopes)
-from ..streaming import feature_store, jobs
+from ..streaming import event_windows, feature_store, jobs
 from . import events
 
 
@@ -178,3 +178,9 @@ def live_feature_store(spark: SparkSession, folder: str, as_of: dt.datetime = FE
     base = {name: read_table(spark, folder, name) for name in (LISTINGS, PRICE_CHANGES, INTERACTIONS, NEIGHBORHOODS)}
     paths = feature_store.keep_features(spark, table_path(folder, ESTATE_MESSAGES), run, base, as_of)
     return read_current(spark, paths[feature_store.FEATURES])
+
+
+def event_time_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighborhood statistics, hot properties and market trends by event time; late messages correct them."""
+    path, _ = event_windows.keep_windows(spark, table_path(folder, ESTATE_MESSAGES), _run(spark, "event-windows"))
+    return event_windows.current_windows(spark, path)
