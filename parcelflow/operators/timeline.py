@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from .summaries import normalized
 from .views import ts_literal
 
 
-def _until(questions: DataFrame, events: DataFrame, key: str, time: str, value: str, reduce, join) -> DataFrame:
+def _until(questions: DataFrame, events: DataFrame, key: str, time: str, value: str, reduce, join,
+           block: Column | None = None) -> DataFrame:
     """``questions`` with ``value``, reduced over the events of their key at or before their ``time``."""
     kind = events.schema[value].dataType
     line = (events.select(key, time, value, F.lit(None).cast(questions.schema).alias("_asked"))
             .unionByName(questions.select(key, time, F.lit(None).cast(kind).alias(value), F.struct(*questions.columns).alias("_asked")))
-            .withColumn("_hour", F.date_trunc("hour", time)))
+            .withColumn("_hour", F.date_trunc("hour", time) if block is None else block))
     within = Window.partitionBy(key, "_hour").orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = (line.groupBy(key, "_hour").agg(reduce(value).alias("_own"))
@@ -36,11 +37,12 @@ def count_until(questions: DataFrame, events: DataFrame, key: str, time: str, va
     return _until(questions, counted, key, time, value, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
 
-def latest_until(questions: DataFrame, events: DataFrame, key: str, time: str, order: str, value: str) -> DataFrame:
+def latest_until(questions: DataFrame, events: DataFrame, key: str, time: str, order: str, value: str,
+                 block: Column | None = None) -> DataFrame:
     """``questions`` with ``value`` of the last event of their key at or before their time, by ``time`` and
-    ``order``; null if there is none."""
+    ``order``; null if there is none. Times that aren't timestamps need the ``block`` of time that each is in."""
     last = events.select(key, time, F.struct(time, order, value).alias("_last"))
-    found = _until(questions, last, key, time, "_last", F.max, F.greatest)
+    found = _until(questions, last, key, time, "_last", F.max, F.greatest, block)
     return found.withColumn(value, F.col("_last")[value]).drop("_last")
 
 

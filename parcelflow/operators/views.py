@@ -147,16 +147,22 @@ def reprice_listings(adjustments: DataFrame, listings: DataFrame) -> DataFrame:
     rounded half-up to cents. The percentage is taken as the decimal it prints as; changes do
     not chain.
     """
-    pct = F.col("change_percentage").try_cast("decimal(25,15)")
     lst = listing_per_property(listings, "price").select("property_id", F.col("price").alias("old_price"))
     old = F.col("old_price")
-    exact_new = old + old * pct / F.lit(100).cast("decimal(3,0)")
+
+    def cents(price) -> Column:
+        """A price computed from the percentage. A double with more than ten digits before the point has
+        at most seven after it, so one of the two types holds it exactly."""
+        wide = [price(old * F.col("change_percentage").try_cast(kind) / F.lit(100).cast("decimal(3,0)"))
+                for kind in ("decimal(25,15)", "decimal(25,7)")]
+        return F.coalesce(*[round_decimal(p, 12, 2) for p in wide])
+
     requests = adjustments.where(F.col("property_id").isNotNull()).select(
         "property_id", "change_percentage", "change_reason", "timestamp")
     return (requests.join(lst, "property_id", "inner")
             .select("property_id", "old_price",
-                    round_decimal(exact_new, 12, 2).alias("new_price"),
-                    round_decimal(exact_new - old, 12, 2).alias("change_amount"),
+                    cents(lambda change: old + change).alias("new_price"),
+                    cents(lambda change: change).alias("change_amount"),
                     F.col("change_percentage").cast("double").alias("change_percentage"),
                     "change_reason", "timestamp"))
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import cdc, history
 from ..session import run_dir, prepare
 from ..sources.sinks import append_table, commit_version, read_current
-from ..sources.tables import CHANGE_MESSAGES, SNAPSHOTS, read_table, table_path
-from ..sources.topics import CHANGE_TOPICS, read_envelopes
+from ..sources.tables import CHANGE_MESSAGES, LISTING_SNAPSHOTS, SNAPSHOTS, read_table, table_path
+from ..sources.topics import CHANGE_TOPICS, ORDER_CHANGE_TOPIC, USER_CHANGE_TOPIC, read_envelopes
 
 
 def change_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +84,16 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
 def row_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every user, order and product with the period in which it was valid."""
     return history.row_history(change_messages(spark, folder))
+
+
+def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order: its value, when it reached each status, and its customer at the time of ordering."""
+    raw = change_messages(spark, folder)
+    orders, users = (history.row_history(raw.where(raw["topic"] == topic)) for topic in (ORDER_CHANGE_TOPIC, USER_CHANGE_TOPIC))
+    return history.order_lifecycle(orders, users)
+
+
+def time_on_market(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of listings still on the market at each age, by property type."""
+    prepare(spark)
+    return history.time_on_market(read_table(spark, folder, LISTING_SNAPSHOTS))

@@ -12,7 +12,8 @@ from ..operators import analytics as an
 from ..operators import decode as dec
 from ..operators import messages as ms
 from ..operators import report as rp
-from ..session import prepare
+from ..session import prepare, run_dir
+from ..sources.sinks import append_table
 from ..sources.tables import ESTATE_MESSAGES, table_path
 from ..sources.topics import read_envelopes
 
@@ -25,28 +26,36 @@ def messages(spark: SparkSession, folder: str, *topics: str) -> DataFrame:
                           min_partitions=spark.sparkContext.defaultParallelism)
 
 
-def decoded_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid listing messages as a typed table (rejects set aside)."""
-    return dec.decode_listings(messages(spark, folder, dec.LISTING_TOPIC)).rows
+def _decoded(spark: SparkSession, folder: str, topic: str) -> dec.Decoded:
+    return dec.decode(messages(spark, folder, topic), dec.TOPIC_FIELDS[topic])
 
 
-def decoded_price_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid price-change messages as a typed table."""
-    return dec.decode_price_changes(messages(spark, folder, dec.PRICE_CHANGE_TOPIC)).rows
+def _set_aside(spark: SparkSession, folder: str, topic: str, quarantine: str | None) -> DataFrame:
+    """Valid messages of a topic; the others are appended to ``quarantine`` with their reasons, or stored in
+    a new run folder."""
+    found = _decoded(spark, folder, topic)
+    append_table(found.rejects, quarantine or run_dir(spark, f"{topic}-quarantine"))
+    return found.rows
 
 
-def decoded_interactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid interaction messages as a typed table."""
-    return dec.decode_interactions(messages(spark, folder, dec.INTERACTION_TOPIC)).rows
+def decoded_listings(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Valid listing messages as a typed table; rejected ones are stored with their reasons."""
+    return _set_aside(spark, folder, dec.LISTING_TOPIC, quarantine)
 
 
-def decoded_market_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid market-event messages as a typed table."""
-    return dec.decode_market_events(messages(spark, folder, dec.MARKET_EVENT_TOPIC)).rows
+def decoded_price_changes(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Valid price-change messages as a typed table; rejected ones are stored with their reasons."""
+    return _set_aside(spark, folder, dec.PRICE_CHANGE_TOPIC, quarantine)
 
 
-def _timed(decoded: dec.Decoded) -> DataFrame:
-    return decoded.rows
+def decoded_interactions(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Valid interaction messages as a typed table; rejected ones are stored with their reasons."""
+    return _set_aside(spark, folder, dec.INTERACTION_TOPIC, quarantine)
+
+
+def decoded_market_events(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Valid market-event messages as a typed table; rejected ones are stored with their reasons."""
+    return _set_aside(spark, folder, dec.MARKET_EVENT_TOPIC, quarantine)
 
 
 def neighborhood_stats(spark: SparkSession, folder: str, size: str = "5 minutes") -> DataFrame:
@@ -79,7 +88,7 @@ def market_trends(spark: SparkSession, folder: str, size: str = "1 hour",
 def significant_price_changes(spark: SparkSession, folder: str,
                               threshold: float = 10.0) -> DataFrame:
     """Price changes whose supplied percentage is beyond ten percent either way."""
-    rows = decoded_price_changes(spark, folder).drop("partition", "offset")
+    rows = _decoded(spark, folder, dec.PRICE_CHANGE_TOPIC).rows.drop("partition", "offset")
     return an.significant_price_changes(rows, threshold)
 
 
@@ -90,7 +99,7 @@ def price_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The five analytic results rendered as labelled console lines."""
-    return (rp.report_lines(decoded_listings(spark, folder), rp.NEW_LISTING)
+    return (rp.report_lines(_decoded(spark, folder, dec.LISTING_TOPIC).rows, rp.NEW_LISTING)
             .unionByName(rp.report_lines(price_alerts(spark, folder), rp.PRICE_ALERT))
             .unionByName(rp.report_lines(hot_properties(spark, folder), rp.HOT_PROPERTY))
             .unionByName(rp.report_lines(neighborhood_stats(spark, folder),

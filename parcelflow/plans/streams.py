@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import report as rp
 from ..operators.decode import ARRIVAL
 from ..session import run_dir, prepare
-from ..sources.sinks import read_current
+from ..sources.sinks import console_feed, read_current
 from ..sources.tables import (CHANGE_MESSAGES, ESTATE_MESSAGES, INTERACTIONS, LISTINGS, NEIGHBORHOODS, PRICE_CHANGES, read_table,
                               table_path)
 from ..sources.topics import (EVENT_TOPICS, INTERACTION_TOPIC, MARKET_EVENT_TOPIC, PRICE_CHANGE_TOPIC,
@@ -184,3 +184,11 @@ def event_time_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """Neighborhood statistics, hot properties and market trends by event time; late messages correct them."""
     path, _ = event_windows.keep_windows(spark, table_path(folder, ESTATE_MESSAGES), _run(spark, "event-windows"))
     return event_windows.current_windows(spark, path)
+
+
+def printed_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The five analytic results as labelled lines, stored and printed to the consoles of the executors."""
+    run, schema = _run(spark, "report"), "label string, line string"
+    events.report_lines(spark, folder).write.parquet(run.out("lines"))
+    run.run(console_feed(spark.readStream.schema(schema).parquet(run.out("lines")), run.checkpoint("console")))
+    return jobs.stored(spark, run.out("lines"), schema)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from parcelflow.functions import json_fields as jf
 from parcelflow.functions.numbers import fixed_text, half_up_decimal
 from parcelflow.operators import cdc, decode, summaries, views
+from parcelflow.plans import events
 from parcelflow.session import prepare
+from tests.support import folder
 
 
 def test_only_one_json_value_is_accepted(spark):
@@ -50,11 +52,12 @@ def test_all_white_space_is_trimmed(spark):
 
 
 def test_repricing_returns_the_given_percentage(spark):
-    listings = spark.createDataFrame([(1, "A", Decimal("100000.00"))], "id long, property_id string, price decimal(12,2)")
-    asked = spark.createDataFrame([("A", 12.345678901234567, "r", None), ("A", -10.0, "r", None)],
+    listings = spark.createDataFrame([(1, "A", Decimal("100000.00")), (2, "B", Decimal("10.00"))], "id long, property_id string, price decimal(12,2)")
+    asked = spark.createDataFrame([("A", 12.345678901234567, "r", None), ("A", -10.0, "r", None), ("B", 2e10, "r", None)],
                                   "property_id string, change_percentage double, change_reason string, timestamp timestamp")
     got = {r["change_percentage"]: (r["new_price"], r["change_amount"]) for r in views.reprice_listings(asked, listings).collect()}
-    assert got == {12.345678901234567: (Decimal("112345.68"), Decimal("12345.68")), -10.0: (Decimal("90000.00"), Decimal("-10000.00"))}
+    assert got == {12.345678901234567: (Decimal("112345.68"), Decimal("12345.68")), -10.0: (Decimal("90000.00"), Decimal("-10000.00")),
+                   2e10: (Decimal("2000000010.00"), Decimal("2000000000.00"))}
 
 
 def _messages(spark, topic, values):
@@ -77,3 +80,19 @@ def test_events_keep_number_text_and_accept_every_iso_local_time(spark):
         ("7.50", dt.datetime(2026, 3, 1, 8, 15)), ("7.50", dt.datetime(2026, 3, 1, 8, 15, 30)),
         ("7.50", dt.datetime(2026, 3, 1, 8, 15, 30, 123456)), ("3", None)]
     assert {r["reason"] for r in found.rejects.collect()} == {"bad_value"}
+
+
+def test_current_state_keeps_null_operations_and_long_times(spark):
+    values = ['{"id":1,"__op":null,"__ts_ms":9007199254740993,"name":"a"}', '{"id":2,"__op":"d","__ts_ms":1}', '{"id":"3"}', "[]", None]
+    raw = _messages(prepare(spark), cdc.USER_CHANGE_TOPIC, values)
+    assert [tuple(r) for r in cdc.current_state(raw).collect()] == [("users", 1, '{"id":1,"name":"a"}', None, 9007199254740993)]
+    assert cdc.normalize(raw, 9).where("record_id = '1'").first()["timestamp_ms"] == 9007199254740993
+
+
+def test_decoders_store_rejected_messages_with_their_reasons(spark, tmp_path):
+    found = events.decoded_market_events(spark, folder("odd"), str(tmp_path / "quarantine"))
+    kept = spark.read.parquet(str(tmp_path / "quarantine"))
+    whole = events.messages(spark, folder("odd"), decode.MARKET_EVENT_TOPIC)
+    want = decode.judge_all(whole).where("reason is not null").groupBy("reason").count()
+    assert {tuple(r) for r in kept.groupBy("reason").count().collect()} == {tuple(r) for r in want.collect()} != set()
+    assert found.count() + kept.count() == whole.count()

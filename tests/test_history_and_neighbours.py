@@ -9,7 +9,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from parcelflow.operators import nearby
+from parcelflow.operators import history, nearby
 from parcelflow.plans import changes, features
 from tests import brute_features as bf
 from tests.support import folder
@@ -110,8 +110,8 @@ def test_neighbours_at_poles_date_line_and_equal_places(spark):
     assert "CartesianProduct" not in found._jdf.queryExecution().toString()
 
 
-@pytest.mark.parametrize("data", DATA)
-def test_row_history(spark, data):
+def versions_of(data):
+    """(table, id, from): (image, operation, to) of every row version in the change log."""
     messages, found = {}, defaultdict(dict)
     for m in table(data, "change_messages"):
         copy, mark = (m["timestamp"], m["partition"], m["offset"]), (m["topic"], m["key"], m["value"])
@@ -133,6 +133,12 @@ def test_row_history(spark, data):
             image = versions[start][1]
             if image.get("__op") != "d":
                 want[*record, start] = ({k: v for k, v in image.items() if not k.startswith("__")}, image.get("__op"), end)
+    return want
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_row_history(spark, data):
+    want = versions_of(data)
     rows = changes.row_history(spark, folder(data)).collect()
     got = {(r[0], r[1], r["valid_from_ms"]): (json.loads(r["data"], parse_float=Decimal), r["operation"], r["valid_to_ms"]) for r in rows}
     assert len(rows) == len(want) and got == want
@@ -149,3 +155,76 @@ def test_snapshot_inventory(spark, data):
             for t in exports for n in table(data, "neighborhoods")}
     rows = features.snapshot_inventory(spark, folder(data)).collect()
     assert {(r[0], r[1]): (r[2], r[3]) for r in rows} == want and len(rows) == len(want)
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_order_lifecycle(spark, data):
+    orders, users = defaultdict(dict), defaultdict(list)
+    for (name, record, start), (image, _, end) in versions_of(data).items():
+        if name == "orders":
+            orders[record][start] = image
+        elif name == "users":
+            users[record].append((start, end, image))
+    want = {}
+    for record, versions in orders.items():
+        start, last = min(versions), versions[max(versions)]
+        customer = versions[start].get("user_id")
+        person = next((u for a, b, u in users[customer] if a <= start and (b is None or b > start)), {})
+        reached = [min((t for t, v in versions.items() if v.get("status") == status), default=None) for status in ("processing", "completed", "cancelled")]
+        number, price = last.get("quantity"), last.get("price")
+        amount = None if None in (number, price) else number * bf.q(Decimal(str(price)), 2, 10)
+        want[record] = (customer, person.get("name"), person.get("email"), amount, last.get("status"), start, *reached)
+    rows = changes.order_lifecycle(spark, folder(data)).collect()
+    assert len(rows) == len(want) and {r[0]: tuple(r)[1:] for r in rows} == want
+    assert any(r["customer_name"] for r in rows)
+
+
+def test_orders_keep_the_customer_of_their_time(spark):
+    # Made-up versions: a user who is renamed, deleted and created again; orders without a known user.
+    schema = "record_id long, data string, valid_from_ms long, valid_to_ms long"
+    users = [(1, '{"name":"old","email":"o"}', 10, 20), (1, '{"name":"new","email":"n"}', 20, 30), (1, '{"name":"again"}', 40, None)]
+    orders = [(n, f'{{"user_id":{user},"quantity":2,"price":"1.005","status":"processing"}}', at, None)
+              for n, (user, at) in enumerate([(1, 9), (1, 10), (1, 19), (1, 20), (1, 30), (1, 40), (2, 15), ("null", 15), ("[1]", 15), (1, 2**60)])]
+    found = history.order_lifecycle(spark.createDataFrame(orders, schema), spark.createDataFrame(users, schema)).orderBy("order_id").collect()
+    assert [r["customer_name"] for r in found] == [None, "old", "old", "new", None, "again", None, None, None, "again"]
+    assert {r["amount"] for r in found} == {Decimal("2.02")} and found[0]["processing_ms"] == 9
+
+
+def still_listed(rows):
+    """``rows`` of listing exports worked off one by one."""
+    rows = list({(x["id"], x["snapshot_at"]): x for x in rows}.values())
+    exports, seen = sorted({x["snapshot_at"] for x in rows}), defaultdict(list)
+    for x in rows:
+        if x["is_active"] and x["listing_date"] and x["listing_date"] <= x["snapshot_at"]:
+            seen[x["id"]].append(x)
+    lives = defaultdict(list)
+    for own in seen.values():
+        own.sort(key=lambda x: x["snapshot_at"])
+        after = next((t for t in exports if t > own[-1]["snapshot_at"]), None)
+        age = lambda t: (t.date() - own[0]["listing_date"].date()).days
+        lives[own[0]["property_type_id"]].append((age(own[0]["snapshot_at"]), age(after or own[-1]["snapshot_at"]), after is not None))
+    want = {}
+    for kind, own in lives.items():
+        share = 1.0
+        for day in sorted({b for a, b, gone in own if gone and a < b}):
+            risk, gone = sum(a < day <= b for a, b, _ in own), sum(g and a < day == b for a, b, g in own)
+            share *= 1 - gone / risk
+            want[kind, day] = (risk, gone, pytest.approx(share))
+    return want
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_time_on_market(spark, data):
+    rows = changes.time_on_market(spark, folder(data)).collect()
+    assert {(r[0], r[1]): tuple(r)[2:] for r in rows} == still_listed(table(data, "listing_snapshots")) and rows
+
+
+def test_time_on_market_follows_listings_until_they_are_last_seen(spark):
+    # Made-up exports in two weeks: of four listings one leaves at once, one comes back, one stays, one has no date.
+    day = dt.datetime(2026, 1, 1)
+    rows = [(i, day + WEEK * week, 1, active, day if i < 4 else None) for i, weeks in enumerate([(1, 0, 0, 0), (1, 0, 1, 0), (1, 1, 1, 1), (1, 1, 1, 1), (1, 1, 1, 1)])
+            for week, active in enumerate(map(bool, weeks))]
+    schema = "id long, snapshot_at timestamp_ntz, property_type_id int, is_active boolean, listing_date timestamp_ntz"
+    found = history.time_on_market(spark.createDataFrame(rows + rows[:3], schema)).orderBy("age_days").collect()
+    assert [tuple(r) for r in found] == [(1, 7, 4, 1, 0.75), (1, 21, 3, 1, pytest.approx(0.5))]
+    assert history.time_on_market(spark.createDataFrame([], schema)).collect() == []
