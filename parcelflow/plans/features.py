@@ -6,12 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import estimates, features as ft, history, nearby, timeline
+from ..operators import estimates, features as ft, forecasts, history, nearby, timeline
+from ..operators.summaries import normalized
 from ..session import prepare, run_dir, shared_dir
 from ..sources import sinks
 from ..sources import tables as tb
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 25, 12, 0, 0)
+FORECAST_FROM = dt.datetime(2026, 3, 24)
 DEFAULT_FIRST_DAY = dt.date(2026, 3, 2)
 DEFAULT_LAST_DAY = dt.date(2026, 3, 31)
 
@@ -111,13 +113,13 @@ def midnights(first: dt.date, last: dt.date) -> list[dt.datetime]:
 def property_features_daily(spark: SparkSession, folder: str,
                             first: dt.date = DEFAULT_FIRST_DAY, last: dt.date = DEFAULT_LAST_DAY,
                             target: str | None = None) -> DataFrame:
-    """Property features as of every midnight from ``first`` to ``last``, one partition per
-    date; rerunning a date range replaces only those dates' partitions."""
+    """Property features as of every midnight from ``first`` to ``last``, kept by date;
+    rerunning a date range replaces only those dates, also where nothing is left of them."""
     table = (feature_set(spark, folder, midnights(first, last)).property_features()
              .withColumn("feature_date", F.to_date("as_of")).drop("as_of"))
     path = target or run_dir(spark, "property-features-daily")
-    sinks.replace_partitions(table, path, ["feature_date"])
-    return (spark.read.parquet(path).where(F.col("feature_date").between(F.lit(first), F.lit(last)))
+    sinks.replace_dates(table, path, "feature_date", [t.date() for t in midnights(first, last)])
+    return (sinks.read_dates(spark, path, "feature_date", table.schema).where(F.col("feature_date").between(F.lit(first), F.lit(last)))
             .select(*ft.PROPERTY_FEATURE_COLUMNS))
 
 
@@ -151,10 +153,21 @@ def favorite_price_alerts(spark: SparkSession, folder: str, as_of: dt.datetime =
     return timeline.favorite_price_alerts(found.interactions, found.changes, found.priced, as_of)
 
 
-def listing_price_estimates(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """What each active listing should cost, learned from the prices of the others."""
+def _allow_checkpoints(spark: SparkSession) -> None:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+def listing_view_forecast(spark: SparkSession, folder: str, as_of: dt.datetime = FORECAST_FROM) -> DataFrame:
+    """How often each active listing will probably be viewed in the week after ``as_of``."""
+    _allow_checkpoints(spark)
+    found = feature_set(spark, folder, [as_of])
+    return forecasts.view_forecast(found.pop, found.interactions.where(normalized("interaction_type") == "view"), as_of)
+
+
+def listing_price_estimates(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What each active listing should cost, learned from the prices of the others."""
+    _allow_checkpoints(spark)
     return estimates.price_estimates(feature_set(spark, folder, [as_of]).priced)
 
 

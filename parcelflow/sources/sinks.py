@@ -9,9 +9,11 @@ mix, and a failed write leaves no visible trace.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 
 def file_system(spark: SparkSession, path: str):
@@ -74,10 +76,27 @@ def read_current(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(version_path(base, versions[-1]))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def replace_dates(df: DataFrame, base: str, column: str, dates: Sequence[dt.date]) -> None:
+    """Replace the rows of some ``dates`` in a table kept by date; dates without rows become empty.
+
+    The rows are written first and count once the list of dates that they replace is stored, so readers see
+    the old or the new rows of a date.
+    """
+    version = int(commit_version(df, f"{base}/rows", [column]).rsplit("=", 1)[1])
+    replaced = df.sparkSession.createDataFrame([(d, version) for d in dates], "date date, version int")
+    append_table(replaced.coalesce(1), f"{base}/dates")
+
+
+def read_dates(spark: SparkSession, base: str, column: str, schema: StructType) -> DataFrame:
+    """The current rows of every date of a table written by ``replace_dates``."""
+    newest = spark.read.parquet(f"{base}/dates").groupBy("date").agg(F.max("version")).collect()  # one row per date
+    current = {f"v={version}/{column}={date}" for date, version in newest}
+    fs, pattern = file_system(spark, f"{base}/rows/v=*/{column}=*")
+    found = [status.getPath().toString() for status in fs.globStatus(pattern) or []]
+    folders = [path for path in found if "/".join(path.rsplit("/", 2)[1:]) in current]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{base}/rows").parquet(*folders).select(*schema.names)
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
