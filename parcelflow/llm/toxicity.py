@@ -25,6 +25,8 @@ ORDINARY_BYTES = 30_000
 # A word part is typical of toxic text if it occurs in this many different contexts per toxic
 # document, and at most a twentieth as many per ordinary one.
 SHARE, EXCESS = 0.03, 20
+# Words are counted in this many slices by their first byte, which bounds the memory of counting.
+SLICES = 4
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 
@@ -76,14 +78,16 @@ def gains(text: str | None, pair: list[zstandard.ZstdCompressor]) -> np.ndarray:
                      (saved >= 8).mean(), np.log1p((saved >= 5).sum()), np.log1p((saved >= 8).sum())])
 
 
-def _contexts(texts: list[str], among: set[bytes] | None = None) -> Counter[bytes]:
+def _contexts(texts: list[str], among: set[bytes] | None = None, part: int | None = None) -> Counter[bytes]:
     """In how many contexts, told apart by the word before, each part of a word occurs. Parts are the
     word with the spaces around it and its beginnings of six bytes or more. Copies of one text give
-    one context, however many there are."""
+    one context, however many there are. ``part`` takes one slice of all words only."""
     seen, found = set(), Counter()
     for text in texts:
         words = WORD.findall(text.lower().encode())
         for before, w in zip([b"", *words], words):
+            if part is not None and w[0] % SLICES != part:
+                continue
             word = b" " + w + b" "
             parts = [p for p in (word, *(word[:n] for n in range(6, len(word)))) if among is None or p in among]
             context = hash((before, w))  # the words themselves would take several times the memory
@@ -97,8 +101,10 @@ def _toxic_parts(toxic: list[str], ordinary: list[str]) -> list[bytes]:
     """Word parts typical of toxic texts, rarest first. Of parts that begin alike, the longest that
     is nearly as frequent stays, so a whole word is kept but endings of an inflected one are not."""
     least = max(5.0, SHARE * len(toxic))
-    seen = {p: n for p, n in _contexts(toxic).items() if n >= least}
-    usual = _contexts(ordinary, set(seen))
+    seen = {p: n for i in range(SLICES) for p, n in _contexts(toxic, part=i).items() if n >= least}
+    usual = Counter()
+    for i in range(SLICES):
+        usual += _contexts(ordinary, set(seen), i)
     typical = {p for p, n in seen.items() if n * len(ordinary) > EXCESS * (usual[p] + 0.5) * len(toxic)}
     best = {p for p in typical
             if not any(len(q) > len(p) and q.startswith(p) and seen[q] >= 0.8 * seen[p] for q in typical)}
