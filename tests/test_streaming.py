@@ -227,3 +227,8 @@ def test_application_runs_on_until_it_is_stopped(spark, tmp_path):
     feeder.join()
     assert seen == [1, 2, 1]
     assert set(outputs) == set(jobs.APP_OUTPUTS)
+
+
+def test_printed_report_holds_every_line(spark):
+    d = folder("sf0.001")
+    assert_same_rows(spark_rows(streams.printed_report(spark, d)), spark_rows(events.report_lines(spark, d)), "report")
