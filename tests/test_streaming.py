@@ -14,7 +14,7 @@ from parcelflow.sources.tables import ESTATE_MESSAGES, table_path
 from parcelflow.sources.topics import ENVELOPE, read_envelopes, stream_envelopes
 from parcelflow.streaming import jobs
 from parcelflow.streaming.runner import LateRowsError, run_queries
-from tests.support import assert_same_rows, folder
+from tests.support import assert_same_rows, folder, spark_rows
 
 
 def _batch_on_arrival(spark, d, name):
