@@ -67,11 +67,14 @@ def meeting_groups(rows: DataFrame, keys: list[str], item: str, block: int) -> D
     ``item``, and every pair of blocks forms a group of its own, so no task receives a whole hot
     key. ``own`` tells whether a row belongs to the group's first block: in a group of two
     different blocks, only rows with unlike ``own`` need comparing. Keys with a single row drop out.
+
+    The rows are always shuffled to their keys: Spark would judge rows that were just multiplied by
+    the size of what they were made from, and broadcast all of them through the driver.
     """
     sizes = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
              .select(*keys, F.ceil(F.col("_n") / block).cast("int").alias("_blocks")))
     mine, other = F.col("_mine"), F.col("_other")
-    return (rows.join(sizes, keys)
+    return (rows.hint("merge").join(sizes, keys)
             .withColumn("_mine", F.pmod(F.xxhash64(item), F.col("_blocks")).cast("int"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumns({"first": F.least(mine, other), "second": F.greatest(mine, other),

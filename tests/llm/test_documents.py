@@ -9,8 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from parcelflow.llm import contamination, golay, jobs, line_runs, passages, secret_scan, simhash
+from parcelflow.llm.shared import meeting_groups
 from parcelflow.llm.suffixes import leading_words, suffix_array
 
 SCHEMA = "doc_id long, text string, note string, _row int, tokens string"
@@ -325,3 +327,11 @@ def test_secret_digest_lists_base_spans(spark, tmp_path):
     spans = "hex:2:18,assign:19:43,hex:27:43"
     assert (row["n_assign"], row["n_hex"], row["spans"]) == (1, 2, spans)
     assert row["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+
+
+def test_multiplied_rows_are_not_broadcast(spark):
+    few = spark.range(50).groupBy("id").count()
+    rows = few.select("id", F.explode(F.sequence(F.lit(0), F.lit(99))).alias("key"))
+    met = meeting_groups(rows, ["key"], "id", 1000)
+    assert len(met.collect()) == 5000
+    assert "BroadcastHashJoin" not in met._jdf.queryExecution().executedPlan().toString()
