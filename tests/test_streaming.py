@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import threading
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,6 +179,15 @@ def test_archive_keeps_line_breaks(spark, tmp_path):
     assert lines == [(f"[2026-03-01T08:00:00Z] Key: k, Value: {text}",)]
 
 
+def test_archive_writes_one_file_per_window(spark, tmp_path):
+    src, run = str(tmp_path / "in"), jobs.RunFolder(spark, str(tmp_path / "run"))
+    for _ in range(4):
+        _send(spark, src, [0, 1], "property-listings", "{}")
+    path = jobs.listing_archive(spark, src, run)
+    assert jobs.read_archive(spark, path).count() == 8
+    assert [len(list(window.glob("*.txt"))) for window in Path(path).glob("window=*")] == [1, 1]
+
+
 def test_console_feed_shows_every_line(spark, tmp_path):
     src, shown = str(tmp_path / "in"), str(tmp_path / "shown")
     spark.range(500).selectExpr("'L' AS label", "concat('L> ', id) AS line").write.parquet(src)
