@@ -335,3 +335,10 @@ def test_multiplied_rows_are_not_broadcast(spark):
     met = meeting_groups(rows, ["key"], "id", 1000)
     assert len(met.collect()) == 5000
     assert "BroadcastHashJoin" not in met._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fingerprints_are_compared_without_a_broadcast(spark):
+    classes = spark.range(64).select(F.col("id").alias("node"), F.col("id").alias("fingerprint"))
+    links = simhash.fingerprint_links(classes)
+    assert {n for pair in links.collect() for n in pair} == set(range(64))
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
