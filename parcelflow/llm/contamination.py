@@ -135,7 +135,8 @@ def _scanned_rows(docs: DataFrame, items: DataFrame, key: str, text: str, item_k
              .select("_row", F.explode("items").alias("item"))
              .groupBy("_row").agg(F.sort_array(F.collect_set("item")).alias("items")))
     none = F.array().cast("array<string>")
-    return (scanned.select("_row", "n_words").join(hits, "_row", "left").join(named, "_row", "left")
+    # Documents with hits grow with the input, so they are shuffled, not broadcast through the driver.
+    return (scanned.select("_row", "n_words").hint("merge").join(hits, "_row", "left").hint("merge").join(named, "_row", "left")
             .select("_row", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.size(F.coalesce("items", none)).cast("long").alias("n_items"),
                     F.coalesce("items", none).alias("items")))
@@ -171,4 +172,4 @@ def without_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id",
     found = (_scanned_rows(docs, items, key, text, item_key, item_text, window, shingle)
              .where(is_contaminated() & F.col("_row.id").isNotNull()).select(F.col("_row").alias("_found")).distinct())
     own = F.struct(docs[key].alias("id"), F.xxhash64(docs[text]).alias("text"))
-    return docs.join(found, own == found["_found"], "left_anti")
+    return docs.hint("merge").join(found, own == found["_found"], "left_anti")

@@ -128,7 +128,8 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two star operations until nothing changes: each node hands its larger neighbours,
     then its smaller ones, to the smallest neighbour it knows. The number of passes grows with
     the logarithm of the graph, and each is a few aggregates and joins, so neither a long chain
-    nor a very large component lands in one task.
+    nor a very large component lands in one task. The joins are shuffles, so no links pass through
+    the driver.
     """
     def state(edges: DataFrame):
         return edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "component"))).first()
@@ -140,9 +141,9 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.select(F.col("node").alias("u"), F.col("component").alias("v")).union(
             edges.select("component", "node"))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = both.hint("merge").join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(lowest, "u").where("v <> m").select(F.col("v").alias("node"), F.col("m").alias("component"))
+        small = (large.hint("merge").join(lowest, "u").where("v <> m").select(F.col("v").alias("node"), F.col("m").alias("component"))
                  .union(lowest.select("u", "m")))
         edges = materialized(small.distinct())
         before, now = now, state(edges)

@@ -110,14 +110,17 @@ def fingerprint_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
 
 def _grouped(docs: DataFrame, key: str, text: str, shingle: int, max_bits: int) -> DataFrame:
     """Rows ``(_key, _text, fingerprint, group, component_id)``, where ``_text`` is a hash of the text and
-    ``group`` tells groups apart even if rows repeat a key."""
+    ``group`` tells groups apart even if rows repeat a key.
+
+    All tables here grow with the documents, so they are joined by shuffles; broadcasting them would fill
+    the driver's memory."""
     marked = materialized(docs.select(F.col(key).cast("long").alias("_key"), F.xxhash64(text).alias("_text"),
                                       fingerprint(F.col(text), shingle).alias("fingerprint")))
     classes = marked.groupBy("fingerprint").agg(F.min("_key").alias("low")).withColumn("node", F.col("fingerprint"))
     groups = components(fingerprint_links(classes, max_bits))
-    named = classes.join(groups, "node", "left").select("fingerprint", "low", F.coalesce("component", "node").alias("group"))
+    named = classes.hint("merge").join(groups, "node", "left").select("fingerprint", "low", F.coalesce("component", "node").alias("group"))
     lowest = named.groupBy("group").agg(F.min("low").alias("component_id"))
-    return marked.join(named.join(lowest, "group").drop("low"), "fingerprint")
+    return marked.hint("merge").join(named.hint("merge").join(lowest, "group").drop("low"), "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
@@ -144,5 +147,5 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     first = (_grouped(docs, key, text, shingle, max_bits).where("_key is not null")
              .groupBy("group").agg(F.min(row).alias("_first")).select("_first"))
     own = F.struct(docs[key].cast("long").alias("id"), F.xxhash64(docs[text]).alias("text"))
-    kept = docs.join(first, own == first["_first"], "left_semi").dropDuplicates([key, text])
+    kept = docs.hint("merge").join(first, own == first["_first"], "left_semi").dropDuplicates([key, text])
     return kept.union(docs.where(F.col(key).isNull()))

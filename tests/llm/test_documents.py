@@ -342,3 +342,14 @@ def test_fingerprints_are_compared_without_a_broadcast(spark):
     links = simhash.fingerprint_links(classes)
     assert {n for pair in links.collect() for n in pair} == set(range(64))
     assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_as_long_as_the_documents_are_not_broadcast(spark):
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("one two three four"), F.col("id") % 20).alias("text"))
+    items = spark.createDataFrame([(1, "one two three four 7")], "item_id long, text string")
+    kept = simhash.without_near_duplicates(docs)
+    clean = contamination.without_contaminated(docs, items)
+    assert kept.count() <= 20 and clean.count() == 38
+    for found in (kept, clean):
+        found.collect()
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
