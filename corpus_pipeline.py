@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from parcelflow.llm import contamination, jobs, mixing, sharding, simhash, toxicity
-from parcelflow.llm.shared import stored
-from parcelflow.session import run_dir
+from parcelflow.session import run_dir, stored
 from parcelflow.sources.tables import read_table
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .shared import stored
+from ..session import stored
 from .word_runs import parts, scattered
 
 WORDS = 20

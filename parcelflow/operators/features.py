@@ -9,7 +9,9 @@ assigned to a boundary bucket: the first boundary at or after its time, where th
 are the cut-offs and the window starts they need (``T - 24h``, ``T - 7d``, ``T - 30d``). Facts are
 reduced to one row per (property, bucket) with map-side partial aggregation, and only those
 reduced rows are spread over the cut-offs they count towards. Ranks and medians inside a
-neighborhood or city go through ``ranking`` so no group is sorted in one task.
+neighborhood or city go through ``ranking`` so no group is sorted in one task. Tables with a row
+per listing and cut-off are joined by shuffles: Spark judges repeated rows by the size of what they
+were made from, and would broadcast them.
 
 Money and ratios are computed in exact decimals and rounded half-up at the end; a value that
 does not fit its declared type becomes NULL.
@@ -23,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.numbers import half_up_decimal, round_decimal
+from ..session import stored
 from .joins import small_side
 from .ranking import medians, value_counts
 from .summaries import normalized, percent_change
@@ -96,26 +99,29 @@ def priced_population(listings: DataFrame, changes: DataFrame, cutoffs: Instants
     pts = price_points(changes, cutoffs)
     pop = population(listings, cutoffs)
     price = F.col("price")
-    return (pop.join(pts, ["property_id", "as_of"], "left")
+    return (pop.hint("merge").join(pts, ["property_id", "as_of"], "left")
             .withColumn("current", F.coalesce(F.col("p_0"), price))
             .withColumn("at_7", F.coalesce(F.col("p_7"), price))
             .withColumn("at_30", F.coalesce(F.col("p_30"), price))
             .drop("p_0", "p_7", "p_30"))
 
 
-def price_features(priced: DataFrame) -> DataFrame:
+def _price_columns() -> list[Column]:
     cur = F.col("current")
     per_sqft = F.when(F.col("square_feet") > 0, cur / F.col("square_feet").cast("decimal(10,0)"))
-    return priced.select(
-        "as_of", "property_id",
-        round_decimal(cur, 12, 2).alias("current_price"),
-        round_decimal(per_sqft, 8, 2).alias("price_per_sqft"),
-        round_decimal(cur - F.col("at_7"), 12, 2).alias("price_change_7d"),
-        round_decimal(cur - F.col("at_30"), 12, 2).alias("price_change_30d"))
+    return [round_decimal(cur, 12, 2).alias("current_price"),
+            round_decimal(per_sqft, 8, 2).alias("price_per_sqft"),
+            round_decimal(cur - F.col("at_7"), 12, 2).alias("price_change_7d"),
+            round_decimal(cur - F.col("at_30"), 12, 2).alias("price_change_30d")]
+
 
+def price_features(priced: DataFrame) -> DataFrame:
+    return priced.select("as_of", "property_id", *_price_columns())
 
-def price_volatility(changes: DataFrame, pop: DataFrame, cutoffs: Instants, days: int = 30) -> DataFrame:
-    """Sample standard deviation of percentage changes in ``(T - days, T]`` (NULL below two)."""
+
+def with_volatility(rows: DataFrame, changes: DataFrame, cutoffs: Instants, days: int = 30) -> DataFrame:
+    """``rows`` of listings and cut-offs with the sample standard deviation of percentage changes in
+    ``(T - days, T]`` (NULL below two)."""
     x = F.col("change_date")
     old, new = F.col("old_price"), F.col("new_price")
     valid = changes.where(F.col("property_id").isNotNull() & new.isNotNull() & old.isNotNull()
@@ -124,17 +130,17 @@ def price_volatility(changes: DataFrame, pop: DataFrame, cutoffs: Instants, days
     pct = valid.select("property_id", "change_date", percent_change(old, new).alias("pct"))
     sd = (_spread(pct, "change_date", cutoffs, days)
           .groupBy("property_id", "as_of").agg(F.stddev_samp("pct").alias("sd")))
-    return (pop.select("as_of", "property_id").join(sd, ["property_id", "as_of"], "left")
-            .select("as_of", "property_id",
-                    half_up_decimal(F.col("sd"), 8, 4).alias("price_volatility_30d")))
+    return (rows.hint("merge").join(sd, ["property_id", "as_of"], "left")
+            .select(*rows.columns, half_up_decimal(F.col("sd"), 8, 4).alias("price_volatility_30d")))
 
 
 ENGAGEMENT_COLUMNS = ["views_last_24h", "views_last_7d", "views_last_30d", "favorites_count",
                       "contact_requests_count"]
 
 
-def engagement(interactions: DataFrame, pop: DataFrame, cutoffs: Instants) -> DataFrame:
-    """Views in the last 24 hours, 7 and 30 days, and all favorites and contacts up to T."""
+def with_engagement(rows: DataFrame, interactions: DataFrame, cutoffs: Instants) -> DataFrame:
+    """``rows`` of listings and cut-offs with views in the last 24 hours, 7 and 30 days, and all
+    favorites and contacts up to T."""
     bounds = sorted({t - d for t in cutoffs for d in (dt.timedelta(0), DAY, 7 * DAY, 30 * DAY)})
     x = F.col("interaction_date")
     kind = normalized("interaction_type")
@@ -155,16 +161,24 @@ def engagement(interactions: DataFrame, pop: DataFrame, cutoffs: Instants) -> Da
                    F.sum(F.when(b > T - _days(30), F.col("v"))).alias("views_last_30d"),
                    F.sum("f").alias("favorites_count"),
                    F.sum("c").alias("contact_requests_count")))
-    return (pop.select("as_of", "property_id").join(counts, ["property_id", "as_of"], "left")
-            .select("as_of", "property_id",
+    return (rows.hint("merge").join(counts, ["property_id", "as_of"], "left")
+            .select(*rows.columns,
                     *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in ENGAGEMENT_COLUMNS]))
 
 
-def listing_age(pop: DataFrame) -> DataFrame:
+def engagement(interactions: DataFrame, pop: DataFrame, cutoffs: Instants) -> DataFrame:
+    """The engagement columns of each listing and cut-off alone."""
+    return with_engagement(pop.select("as_of", "property_id"), interactions, cutoffs)
+
+
+def _age_columns() -> list[Column]:
     days = F.datediff(F.to_date("as_of"), F.to_date("listing_date"))
     score = F.lit(100.0) * F.pow(F.lit(0.5), days / F.lit(30.0))
-    return pop.select("as_of", "property_id", days.alias("days_on_market"),
-                      half_up_decimal(score, 5, 2).alias("listing_recency_score"))
+    return [days.alias("days_on_market"), half_up_decimal(score, 5, 2).alias("listing_recency_score")]
+
+
+def listing_age(pop: DataFrame) -> DataFrame:
+    return pop.select("as_of", "property_id", *_age_columns())
 
 
 def _percentile(lower: Column, n: Column) -> Column:
@@ -174,10 +188,10 @@ def _percentile(lower: Column, n: Column) -> Column:
 
 
 def market_position(priced: DataFrame, neighborhoods: DataFrame) -> DataFrame:
-    """Price relative to the neighborhood mean and percentile ranks within neighborhood and
-    city, unrounded (``ratio``, ``pct_nb``, ``pct_city``)."""
+    """``priced`` with the price relative to the neighborhood mean and percentile ranks within
+    neighborhood and city, unrounded (``ratio``, ``pct_nb``, ``pct_city``)."""
     nb = small_side(neighborhoods.select(F.col("id").alias("neighborhood_id"), "state", "city"))
-    df = priced.select("as_of", "property_id", "neighborhood_id", "current").join(nb, "neighborhood_id", "left")
+    df = priced.join(nb, "neighborhood_id", "left")
     in_nb = df.where(F.col("neighborhood_id").isNotNull())
     sums = in_nb.groupBy("as_of", "neighborhood_id").agg(F.sum("current").alias("_s"),
                                                           F.count(F.lit(1)).alias("_k"))
@@ -189,16 +203,19 @@ def market_position(priced: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     ratio = F.try_divide((F.col("current") * F.col("_k")).cast("decimal(24,2)"),
                          F.col("_s").cast("decimal(24,2)"))
     return (df.join(sums, ["as_of", "neighborhood_id"], "left")
-            .join(by_nb, ["as_of", "neighborhood_id", "current"], "left")
-            .join(by_city, ["as_of", "state", "city", "current"], "left")
-            .select("as_of", "property_id", ratio.alias("ratio"), "pct_nb", "pct_city"))
+            .hint("merge").join(by_nb, ["as_of", "neighborhood_id", "current"], "left")
+            .hint("merge").join(by_city, ["as_of", "state", "city", "current"], "left")
+            .select(*priced.columns, ratio.alias("ratio"), "pct_nb", "pct_city"))
+
+
+def _position_columns() -> list[Column]:
+    return [round_decimal(F.col("ratio"), 8, 4).alias("price_vs_neighborhood_avg"),
+            round_decimal(F.col("pct_nb"), 5, 2).alias("price_percentile_neighborhood"),
+            round_decimal(F.col("pct_city"), 5, 2).alias("price_percentile_city")]
 
 
 def market_position_columns(mp: DataFrame) -> DataFrame:
-    return mp.select("as_of", "property_id",
-                     round_decimal(F.col("ratio"), 8, 4).alias("price_vs_neighborhood_avg"),
-                     round_decimal(F.col("pct_nb"), 5, 2).alias("price_percentile_neighborhood"),
-                     round_decimal(F.col("pct_city"), 5, 2).alias("price_percentile_city"))
+    return mp.select("as_of", "property_id", *_position_columns())
 
 
 def _neighborhood_rows(neighborhoods: DataFrame, cutoffs: Instants) -> DataFrame:
@@ -233,15 +250,13 @@ def neighborhood_market(priced: DataFrame, neighborhoods: DataFrame, cutoffs: In
                     F.coalesce(F.col("_new"), F.lit(0)).cast("int").alias("new_listings_7d")))
 
 
-def neighborhood_activity(pop: DataFrame, eng: DataFrame, age: DataFrame,
-                          neighborhoods: DataFrame, cutoffs: Instants) -> DataFrame:
+def neighborhood_activity(rows: DataFrame, neighborhoods: DataFrame, cutoffs: Instants) -> DataFrame:
     """Per neighborhoods row and T: 7-day views and mean days on market of its listings
-    (also ``_views`` and ``_n`` for the activity rate)."""
-    per = (pop.select("as_of", "property_id", "neighborhood_id")
-           .where(F.col("neighborhood_id").isNotNull())
-           .join(eng.select("as_of", "property_id", "views_last_7d"), ["as_of", "property_id"])
-           .join(age.select("as_of", "property_id", "days_on_market"), ["as_of", "property_id"]))
-    grouped = (per.groupBy("as_of", "neighborhood_id")
+    (also ``_views`` and ``_n`` for the activity rate). ``rows`` are listings with engagement."""
+    days = _age_columns()[0]
+    grouped = (rows.where(F.col("neighborhood_id").isNotNull())
+               .select("as_of", "neighborhood_id", "views_last_7d", days)
+               .groupBy("as_of", "neighborhood_id")
                .agg(F.sum("views_last_7d").alias("_views"), F.count(F.lit(1)).alias("_n"),
                     F.sum("days_on_market").alias("_days")))
     return (_neighborhood_rows(neighborhoods, cutoffs)
@@ -279,8 +294,8 @@ def neighborhood_trends(priced: DataFrame, neighborhoods: DataFrame, cutoffs: In
                          p30.alias("_pct_30"))
 
 
-def neighborhood_context(pop: DataFrame, activity: DataFrame, trends: DataFrame) -> DataFrame:
-    """Per listing: its neighborhood's 7-day views per active listing relative to the highest
+def neighborhood_context(rows: DataFrame, activity: DataFrame, trends: DataFrame) -> DataFrame:
+    """``rows`` of listings with their neighborhood's 7-day views per active listing relative to the highest
     such rate, and its 30-day price trend; 0 when undefined (unrounded ``_trend`` kept)."""
     rates = (activity.where(F.col("_n") > 0)
              .select("as_of", "neighborhood_id", "_views", "_n",
@@ -294,20 +309,18 @@ def neighborhood_context(pop: DataFrame, activity: DataFrame, trends: DataFrame)
     score = F.try_divide((v * tn * 100).cast("decimal(38,0)"), (n * tv).cast("decimal(38,0)"))
     nb = nb.select("as_of", "neighborhood_id", score.alias("_score"),
                    (F.col("_pct_30") / 100).alias("_trend"))
-    joined = pop.select("as_of", "property_id", "neighborhood_id").join(nb, ["as_of", "neighborhood_id"], "left")
+    joined = rows.join(nb, ["as_of", "neighborhood_id"], "left")
     score = F.coalesce(F.col("_score"), F.lit(0))
     trend = F.coalesce(F.col("_trend"), F.lit(0))
-    return joined.select("as_of", "property_id",
+    return joined.select(*rows.columns,
                          round_decimal(score, 5, 2).alias("neighborhood_activity_score"),
                          round_decimal(trend, 8, 4).alias("neighborhood_price_trend"),
                          trend.alias("_trend"))
 
 
-def composite_scores(eng: DataFrame, mp: DataFrame, ctx: DataFrame) -> DataFrame:
+def _score_columns() -> list[Column]:
     """Demand = 100 e / (e + 20) with e = 7-day views + 3 favorites + 5 contacts; investment
     mixes the neighborhood percentile, demand and the price trend."""
-    j = (eng.join(mp.select("as_of", "property_id", "pct_nb"), ["as_of", "property_id"])
-         .join(ctx.select("as_of", "property_id", "_trend"), ["as_of", "property_id"]))
     e = (F.col("views_last_7d") + 3 * F.col("favorites_count") + 5 * F.col("contact_requests_count")).cast("decimal(20,0)")
     demand = (e * 100).cast("decimal(24,0)") / (e + 20).cast("decimal(20,0)")
     d = demand.cast("decimal(30,16)")
@@ -315,9 +328,8 @@ def composite_scores(eng: DataFrame, mp: DataFrame, ctx: DataFrame) -> DataFrame
     pct = F.col("pct_nb").cast("decimal(30,16)")
     invest = (F.lit(100) - pct) * F.lit(0.4).cast("decimal(2,1)") + d * F.lit(0.3).cast("decimal(2,1)") \
         + trend_term.cast("decimal(30,16)") * F.lit(0.3).cast("decimal(2,1)")
-    return j.select("as_of", "property_id",
-                    round_decimal(demand, 5, 2).alias("demand_score"),
-                    F.when(pct.isNotNull(), round_decimal(invest, 5, 2)).alias("investment_score"))
+    return [round_decimal(demand, 5, 2).alias("demand_score"),
+            F.when(pct.isNotNull(), round_decimal(invest, 5, 2)).alias("investment_score")]
 
 
 PROPERTY_FEATURE_COLUMNS = [
@@ -359,17 +371,22 @@ class FeatureSet:
     def pop(self) -> DataFrame:
         return self.priced
 
+    @property
+    def engaged(self) -> DataFrame:
+        return self._once("engaged", lambda: with_engagement(self.priced, self.interactions, self.cutoffs))
+
     def prices(self) -> DataFrame:
         return self._once("prices", lambda: price_features(self.priced))
 
     def volatility(self) -> DataFrame:
-        return self._once("volatility", lambda: price_volatility(self.changes, self.pop, self.cutoffs))
+        return self._once("volatility", lambda: with_volatility(
+            self.pop.select("as_of", "property_id"), self.changes, self.cutoffs))
 
     def position(self) -> DataFrame:
         return self._once("position", lambda: market_position(self.priced, self.neighborhoods))
 
     def engagement(self) -> DataFrame:
-        return self._once("engagement", lambda: engagement(self.interactions, self.pop, self.cutoffs))
+        return self.engaged.select("as_of", "property_id", *ENGAGEMENT_COLUMNS)
 
     def age(self) -> DataFrame:
         return self._once("age", lambda: listing_age(self.pop))
@@ -379,26 +396,35 @@ class FeatureSet:
 
     def activity(self) -> DataFrame:
         return self._once("activity", lambda: neighborhood_activity(
-            self.pop, self.engagement(), self.age(), self.neighborhoods, self.cutoffs))
+            self.engaged, self.neighborhoods, self.cutoffs))
 
     def trends(self) -> DataFrame:
         return self._once("trends", lambda: neighborhood_trends(self.priced, self.neighborhoods, self.cutoffs))
 
     def context(self) -> DataFrame:
-        return self._once("context", lambda: neighborhood_context(self.pop, self.activity(), self.trends()))
+        return self._once("context", lambda: neighborhood_context(
+            self.pop.select("as_of", "property_id", "neighborhood_id"), self.activity(), self.trends()).drop("neighborhood_id"))
 
     def scores(self) -> DataFrame:
-        return self._once("scores", lambda: composite_scores(self.engagement(), self.position(), self.context()))
+        return self._complete(self.engaged).select("as_of", "property_id", *_score_columns())
+
+    def _complete(self, rows: DataFrame) -> DataFrame:
+        """Listings with prices and engagement, and what their neighborhoods and cities add to them."""
+        activity = neighborhood_activity(rows, self.neighborhoods, self.cutoffs)
+        trends = neighborhood_trends(rows, self.neighborhoods, self.cutoffs)
+        return market_position(neighborhood_context(rows, activity, trends), self.neighborhoods)
 
     def property_features(self) -> DataFrame:
-        key = ["as_of", "property_id"]
-        out = (self.prices()
-               .join(self.volatility(), key)
-               .join(market_position_columns(self.position()), key)
-               .join(self.engagement(), key)
-               .join(self.age(), key)
-               .join(self.context().drop("_trend"), key)
-               .join(self.scores(), key))
+        """All features of each listing, on the one row that its facts are joined to.
+
+        With several cut-offs these rows are stored first, as Spark would build them anew for every
+        sum and rank within a neighborhood or city."""
+        rows = with_volatility(self.engaged.where(F.col("property_id").isNotNull()).select(
+            "as_of", "property_id", "neighborhood_id", "square_feet", "listing_date", "current", "at_7", "at_30",
+            *ENGAGEMENT_COLUMNS), self.changes, self.cutoffs)
+        if len(self.cutoffs) > 1:
+            rows = stored(rows)
+        out = self._complete(rows).select("*", *_price_columns(), *_position_columns(), *_age_columns(), *_score_columns())
         return out.withColumn("updated_at", F.col("as_of")).select("as_of", *PROPERTY_FEATURE_COLUMNS)
 
     def neighborhood_features(self) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelflow.operators import features as ft
 from parcelflow.plans import features
@@ -148,3 +149,19 @@ def test_results_do_not_depend_on_partitioning(spark):
         assert_same_rows([tuple(r) for r in features.market_position(spark, d, T).collect()], b, "position")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_facts_are_joined_to_each_listing_once(spark):
+    from parcelflow.operators.features import FeatureSet
+    day = "TIMESTAMP_NTZ '2026-03-01'"
+    listings = spark.range(1, 4).selectExpr("id", "concat('P', id % 2) AS property_id", "1 AS neighborhood_id", "100 * id AS price", "10 AS square_feet",
+                                            f"{day} AS listing_date", "true AS is_active").withColumn("price", F.col("price").cast("decimal(12,2)"))
+    changes = spark.range(1, 3).selectExpr("id", "'P0' AS property_id", "CAST(100 AS decimal(12,2)) AS old_price", "CAST(110 AS decimal(12,2)) AS new_price",
+                                           f"{day} AS change_date")
+    views = spark.range(5).selectExpr("id", "'P1' AS property_id", "'view' AS interaction_type", f"{day} AS interaction_date")
+    hoods = spark.createDataFrame([(1, "S", "C")], "id int, state string, city string")
+    found = FeatureSet(listings, changes, views, hoods, [dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 3)]).property_features()
+    got = sorted((r.as_of.day, r.property_id, int(r.current_price), r.views_last_7d) for r in found.collect())
+    assert got == [(d, *row) for d in (2, 3) for row in (("P0", 110, 0), ("P1", 100, 5), ("P1", 300, 5))]
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().split("\n") if "Join" in line]
+    assert joins and not any("property_id" in line for line in joins)
